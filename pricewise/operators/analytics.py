@@ -19,8 +19,13 @@ from pyspark.sql import functions as F
 from pricewise.functions.dates import week_start, weekday_name, year_month
 from pricewise.operators.facts import match_store
 
-PRICE = F.col("price_gbp")
-MEAN = F.avg(PRICE.cast("double"))
+def _price() -> Column:
+    return F.col("price_gbp")
+
+
+def _mean() -> Column:
+    return F.avg(_price().cast("double"))
+
 
 
 def named_facts(clean: DataFrame, stores: DataFrame) -> DataFrame:
@@ -43,13 +48,13 @@ def named_facts(clean: DataFrame, stores: DataFrame) -> DataFrame:
 
 def overall_avg_price(facts: DataFrame) -> DataFrame:
     """Headline mean price and fact count."""
-    return facts.agg(MEAN.alias("avg_price"), F.count(F.lit(1)).alias("obs_count"))
+    return facts.agg(_mean().alias("avg_price"), F.count(F.lit(1)).alias("obs_count"))
 
 
 def supermarket_ranking(facts: DataFrame) -> DataFrame:
     """Stores from dearest to cheapest mean price; equal means share a rank."""
     per_store = facts.groupBy("supermarket_name").agg(
-        MEAN.alias("avg_price"), F.count(F.lit(1)).alias("obs_count")
+        _mean().alias("avg_price"), F.count(F.lit(1)).alias("obs_count")
     )
     w = Window.orderBy(F.col("avg_price").desc())
     return per_store.withColumn("price_rank", F.rank().over(w).cast("int"))
@@ -67,7 +72,7 @@ def _cheapest_dearest(per_group: DataFrame, group: str, member: str, mean: str)
 
 def product_comparison(facts: DataFrame) -> DataFrame:
     """Per product: stores with facts, lowest and highest store mean, spread, and who holds them."""
-    per = facts.groupBy("product_name", "supermarket_name").agg(MEAN.alias("_m"))
+    per = facts.groupBy("product_name", "supermarket_name").agg(_mean().alias("_m"))
     out = per.groupBy("product_name").agg(
         F.count(F.lit(1)).alias("stores"),
         *_cheapest_dearest(per, "product_name", "supermarket_name", "_m"),
@@ -86,7 +91,7 @@ def product_comparison(facts: DataFrame) -> DataFrame:
 def daily_price_trend(facts: DataFrame) -> DataFrame:
     """Mean per store and day, with the change from the store's previous day with facts."""
     per_day = facts.groupBy("supermarket_name", "date_id").agg(
-        MEAN.alias("avg_price"), F.count(F.lit(1)).alias("obs_count")
+        _mean().alias("avg_price"), F.count(F.lit(1)).alias("obs_count")
     )
     w = Window.partitionBy("supermarket_name").orderBy("date_id")
     return per_day.withColumn("change", F.col("avg_price") - F.lag("avg_price").over(w))
@@ -98,7 +103,7 @@ def price_seasonality(facts: DataFrame) -> DataFrame:
         weekday_name("date_id").alias("_wd"), year_month("date_id").alias("_ym"), "price_gbp"
     )
     grouped = keyed.groupingSets([["_wd"], ["_ym"]], "_wd", "_ym").agg(
-        MEAN.alias("avg_price"),
+        _mean().alias("avg_price"),
         F.count(F.lit(1)).alias("obs_count"),
         F.grouping("_wd").alias("_g_wd"),
     )
@@ -112,7 +117,7 @@ def price_seasonality(facts: DataFrame) -> DataFrame:
 
 def supermarket_volatility(facts: DataFrame) -> DataFrame:
     """Per store: days, mean and sample deviation of daily means, and their ratio."""
-    daily = facts.groupBy("supermarket_name", "date_id").agg(MEAN.alias("_m"))
+    daily = facts.groupBy("supermarket_name", "date_id").agg(_mean().alias("_m"))
     per = daily.groupBy("supermarket_name").agg(
         F.count(F.lit(1)).alias("days"),
         F.avg("_m").alias("mean_daily"),
@@ -136,7 +141,7 @@ def category_extremes(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     per = (
         facts.join(cat, "product_name", "inner")
         .groupBy("category", "supermarket_name")
-        .agg(MEAN.alias("_m"))
+        .agg(_mean().alias("_m"))
     )
     out = per.groupBy("category").agg(*_cheapest_dearest(per, "category", "supermarket_name", "_m"))
     return out.select(
@@ -153,7 +158,7 @@ def store_type_gap(
 ) -> DataFrame:
     """Per product, over days priced at both store types: mean gap and share of days ``low`` is cheaper."""
     t = F.col("store_type")
-    p = PRICE.cast("double")
+    p = _price().cast("double")
     daily = (
         facts.filter(t.isin(low, high))
         .groupBy("product_name", "date_id")
@@ -185,7 +190,7 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str) -> DataFram
 
 def product_fluctuation(facts: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` products by sample deviation of their daily means (two or more days)."""
-    daily = facts.groupBy("product_name", "date_id").agg(MEAN.alias("_m"))
+    daily = facts.groupBy("product_name", "date_id").agg(_mean().alias("_m"))
     per = (
         daily.groupBy("product_name")
         .agg(F.count(F.lit(1)).alias("days"), F.stddev_samp("_m").alias("std_daily"))
@@ -207,7 +212,7 @@ def _pair_means(facts: DataFrame, extra: list[str]) -> DataFrame:
     return (
         facts.withColumn("period_start", week_start("date_id"))
         .groupBy(*extra, "supermarket_id", "product_name", "period_start")
-        .agg(MEAN.alias("_m"))
+        .agg(_mean().alias("_m"))
     )
 
 

@@ -21,7 +21,9 @@ from pricewise.functions.text import strip_spaces
 from pricewise.operators.ranking import exact_quantiles
 from pricewise.sources.tables import OBS_COLUMNS
 
-PRICE = F.col("price_gbp")
+def _price() -> Column:
+    return F.col("price_gbp")
+
 
 
 def require_columns(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -145,19 +147,17 @@ def cleaning_funnel(staging: DataFrame, factor: float = 1.5) -> DataFrame:
     first = base.agg(
         F.count(F.lit(1)).alias("staging"),
         F.count_if(complete).alias("after_drop_nulls"),
-        F.count_if(complete & (PRICE > 0)).alias("after_positive_prices"),
+        F.count_if(complete & (_price() > 0)).alias("after_positive_prices"),
     )
     deduped = partly_cleaned(staging)
     bounds = iqr_bounds(price_quartiles(deduped), factor)
-    lo, hi = _fences(bounds)
-    p = PRICE.cast("double")
-    second = deduped.agg(
-        F.count(F.lit(1)).alias("after_dedup"),
-        F.count_if((p >= lo) & (p <= hi)).alias("after_outliers"),
-    )
+    second = deduped.agg(F.count(F.lit(1)).alias("after_dedup"))
+    third = iqr_inliers(deduped, bounds).agg(F.count(F.lit(1)).alias("after_outliers"))
     steps = ["staging", "after_drop_nulls", "after_positive_prices", "after_dedup", "after_outliers"]
-    # Two one-row frames side by side, as one row, without a join.
-    both = first.unionByName(second, allowMissingColumns=True)
+    # One-row frames side by side, as one row, without a join.
+    both = first.unionByName(second, allowMissingColumns=True).unionByName(
+        third, allowMissingColumns=True
+    )
     wide = both.agg(*[F.max(s).alias(s) for s in steps])
     stacked = ", ".join(f"'{s}', {s}" for s in steps)
     return wide.selectExpr(f"stack({len(steps)}, {stacked}) as (step, row_count)").select(

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from pricewise.operators.staging import repeated_keys
 
-PRICE = F.col("price_gbp")
+
+def _price() -> Column:
+    return F.col("price_gbp")
+
 
 # Price limits of the fixed-limit outlier check, as stated for the staging
 # profile: lower -36.64, upper 62.40.
@@ -40,11 +43,11 @@ def null_profile(staging: DataFrame) -> DataFrame:
 
 def invalid_price_count(staging: DataFrame) -> DataFrame:
     """Rows with a price at or below zero; NULL prices are not counted."""
-    return staging.agg(F.count_if(PRICE <= 0).alias("invalid_prices"))
+    return staging.agg(F.count_if(_price() <= 0).alias("invalid_prices"))
 
 
 def _outside(lo: float, hi: float) -> Column:
-    bounds = PRICE.cast("decimal(12,2)")
+    bounds = _price().cast("decimal(12,2)")
     return (bounds < F.lit(lo).cast("decimal(12,2)")) | (bounds > F.lit(hi).cast("decimal(12,2)"))
 
 
@@ -62,10 +65,10 @@ def price_stats(rows: DataFrame, population: bool) -> DataFrame:
     """
     std = F.stddev_pop if population else F.stddev_samp
     return rows.agg(
-        F.min(PRICE).alias("min_price"),
-        F.max(PRICE).alias("max_price"),
-        F.avg(PRICE.cast("double")).alias("avg_price"),
-        std(PRICE.cast("double")).alias("std_price"),
+        F.min(_price()).alias("min_price"),
+        F.max(_price()).alias("max_price"),
+        F.avg(_price().cast("double")).alias("avg_price"),
+        std(_price().cast("double")).alias("std_price"),
     )
 
 
@@ -88,11 +91,11 @@ def quality_report(
     stage_part = staging.agg(
         F.count(F.lit(1)).alias("total_rows"),
         *_null_counts(with_fact_id=False),
-        F.count_if(PRICE <= 0).alias("invalid_prices"),
-        F.min(PRICE).alias("min_price"),
-        F.max(PRICE).alias("max_price"),
-        F.avg(PRICE.cast("double")).alias("avg_price"),
-        F.stddev_pop(PRICE.cast("double")).alias("std_price"),
+        F.count_if(_price() <= 0).alias("invalid_prices"),
+        F.min(_price()).alias("min_price"),
+        F.max(_price()).alias("max_price"),
+        F.avg(_price().cast("double")).alias("avg_price"),
+        F.stddev_pop(_price().cast("double")).alias("std_price"),
         F.count_if(_outside(lo, hi)).alias("outliers"),
     )
     cols = [
