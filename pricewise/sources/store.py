@@ -15,15 +15,21 @@ databases (staging and analytics) plus the clean view, for SQL users.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{6,})$")
+_VERSION = re.compile(r"^v(\d{6,})-[0-9a-f]+$")
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder (local, HDFS or object store)."""
+    """Versioned Parquet tables under one root folder (local, HDFS or object store).
+
+    Nothing is ever deleted or overwritten: each write creates a new folder
+    ``v<NNNNNN>-<tag>``, and a version counts once its write has committed.
+    A folder left by a failed write is ignored.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
         self.spark = spark
@@ -37,32 +43,36 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p, jvm
 
-    def _exists(self, path: str) -> bool:
-        fs, p, _ = self._fs(path)
-        return bool(fs.exists(p))
-
-    def versions(self, table: str) -> list[int]:
-        """Committed versions of ``table``, ascending."""
+    def committed(self, table: str) -> dict[int, str]:
+        """Committed versions of ``table`` and their folders."""
         folder = f"{self.root}/{table}"
         fs, p, jvm = self._fs(folder)
         if not fs.exists(p):
-            return []
-        out = []
+            return {}
+        out: dict[int, str] = {}
         for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            m = _VERSION.match(name)
+            m = _VERSION.match(status.getPath().getName())
             if m and status.isDirectory():
                 marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
                 if fs.exists(marker):
-                    out.append(int(m.group(1)))
-        return sorted(out)
+                    out.setdefault(int(m.group(1)), f"{folder}/{status.getPath().getName()}")
+        return out
 
-    def version_path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:06d}"
+    def versions(self, table: str) -> list[int]:
+        """Committed version numbers of ``table``, ascending."""
+        return sorted(self.committed(table))
 
     def current_path(self, table: str) -> str | None:
-        v = self.versions(table)
-        return self.version_path(table, v[-1]) if v else None
+        c = self.committed(table)
+        return c[max(c)] if c else None
+
+    def read_before(self, table: str, version: int) -> DataFrame:
+        """The latest committed version of ``table`` older than ``version``."""
+        c = self.committed(table)
+        older = [v for v in c if v < version]
+        if not older:
+            raise FileNotFoundError(f"table {table!r} has no version before {version}")
+        return self._read_path(table, c[max(older)])
 
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
@@ -72,6 +82,9 @@ class TableStore:
         path = self.current_path(table)
         if path is None:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
+        return self._read_path(table, path)
+
+    def _read_path(self, table: str, path: str) -> DataFrame:
         reader = self.spark.read
         if table in self.schemas:
             reader = reader.schema(self.schemas[table])
@@ -84,20 +97,21 @@ class TableStore:
         version: int | None = None,
         partition_by: list[str] | None = None,
     ) -> str:
-        """Write ``df`` as a new version of ``table`` and return its path.
+        """Write ``df`` as a new version of ``table`` and return its folder.
 
-        ``version`` pins the version number (a replayed stream batch writes
-        the same version again, which is skipped if it already committed).
+        ``version`` pins the version number: a replayed stream batch asks for
+        the same version again, and the write is skipped when that version has
+        already committed.
         """
-        existing = self.versions(table)
+        existing = self.committed(table)
         if version is None:
-            version = (existing[-1] + 1) if existing else 1
+            version = (max(existing) + 1) if existing else 1
         elif version in existing:
-            return self.version_path(table, version)
-        path = self.version_path(table, version)
+            return existing[version]
+        path = f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         if table in self.schemas:
             df = df.select(*self.schemas[table].fieldNames())
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
