@@ -27,9 +27,6 @@ from pricewise.sources.tables import OBS_COLUMNS
 # any sensible header width.
 MAX_FIELDS = 32
 
-# Marker that never occurs in delivered text, used so that an empty field
-# parses to an empty string and a field missing from a short line to NULL.
-_NEVER = "\u0000\u0001never\u0001\u0000"
 
 _FIELDS = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_FIELDS)])
 
@@ -38,13 +35,11 @@ _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def _fields(line: Column) -> Column:
-    """The line's CSV fields as an array, with NULLs after the last field."""
+    """The line's CSV fields as an array (an empty field and a missing one are both NULL)."""
     parsed = F.from_csv(
         line,
         _FIELDS.simpleString(),
         {
-            "nullValue": _NEVER,
-            "emptyValue": "",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
             "mode": "PERMISSIVE",
@@ -55,8 +50,14 @@ def _fields(line: Column) -> Column:
     return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
 
 
-def _field_count(fields: Column) -> Column:
-    return F.size(F.filter(fields, lambda x: x.isNotNull()))
+def _field_count(line: Column) -> Column:
+    """Number of fields: separators outside quoted sections, plus one.
+
+    (The parsed array cannot tell an empty last field from a missing one,
+    since the CSV reader returns NULL for both.)
+    """
+    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "q")
+    return F.size(F.split(unquoted, ",", -1))
 
 
 def normalized_lines(lines: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     norm = normalized_lines(lines)
     headers = norm.filter(F.col("line_no") == 1).select(
         "file_name",
-        _field_count(_fields(F.col("line"))).alias("_width"),
+        _field_count(F.col("line")).alias("_width"),
         *[
             F.array_position(_fields(F.col("line")), name).alias(f"_pos_{name}")
             for name in OBS_COLUMNS
@@ -93,12 +94,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     def field(name: str) -> Column:
         pos = F.col(f"_pos_{name}")
         raw = F.when(pos > 0, F.element_at(F.col("_f"), pos.cast("int")))
-        return F.when(~raw.isin(*MISSING_TOKENS), raw)
+        return F.when(raw.isNotNull() & ~raw.isin(*MISSING_TOKENS), raw)
 
     fact_id = field("fact_id")
     date_text = field("raw_date")
     price_text = field("price_gbp")
-    width = _field_count(F.col("_f"))
+    width = _field_count(F.col("line"))
     date_ok = date_text.isNull() | (
         date_text.rlike(_DATE_PATTERN) & F.try_to_date(date_text, "yyyy-MM-dd").isNotNull()
     )
