@@ -57,18 +57,18 @@ def upsert_by_key(
 ) -> DataFrame:
     """Replace whole stored rows by key with incoming rows; other rows stay.
 
-    Incoming rows are first reduced to one per key (the highest ``order``
-    when given).  With ``order`` the stored table also carries it, and an
-    incoming row only wins when it is newer, so replaying a batch, or applying
-    batches out of order, gives the same table.
+    Without ``order`` incoming rows are reduced to one per key and replace
+    the stored row.  With ``order`` the stored table also carries it and the
+    newest row per key wins over stored and incoming rows together (one
+    shuffle), so replaying a batch, or applying batches out of order, gives
+    the same table.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if order is None:
         new = incoming.dropDuplicates(keys)
         kept = stored.join(new.select(*keys), keys, "left_anti")
         return kept.unionByName(new.select(*stored.columns))
-    new = latest_per_key(incoming, keys, order)
-    both = stored.unionByName(new.select(*stored.columns))
+    both = stored.unionByName(incoming.select(*stored.columns))
     return latest_per_key(both, keys, order)
 
 

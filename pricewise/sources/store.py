@@ -67,21 +67,34 @@ class TableStore:
         return c[max(c)] if c else None
 
     def read_before(self, table: str, version: int) -> DataFrame:
-        """The latest committed version of ``table`` older than ``version``."""
+        """The latest committed version of ``table`` older than ``version``.
+
+        A table with no older version reads as empty (its declared layout).
+        """
         c = self.committed(table)
         older = [v for v in c if v < version]
         if not older:
-            raise FileNotFoundError(f"table {table!r} has no version before {version}")
+            return self._empty(table)
         return self._read_path(table, c[max(older)])
 
+    def _empty(self, table: str) -> DataFrame:
+        if table not in self.schemas:
+            raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
+        return self.spark.createDataFrame([], self.schemas[table])
+
+    def read_version(self, table: str, version: int) -> DataFrame:
+        """Exactly version ``version`` of ``table`` (which must have committed)."""
+        return self._read_path(table, self.committed(table)[version])
+
     def exists(self, table: str) -> bool:
         return self.current_path(table) is not None
 
     # -- reading and writing -------------------------------------------------
     def read(self, table: str) -> DataFrame:
+        """The current version; a declared table with no version yet reads as empty."""
         path = self.current_path(table)
         if path is None:
-            raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
+            return self._empty(table)
         return self._read_path(table, path)
 
     def _read_path(self, table: str, path: str) -> DataFrame:
@@ -118,11 +131,12 @@ class TableStore:
         return path
 
     def create_if_absent(self, table: str, schema: T.StructType | None = None) -> None:
-        """Give ``table`` an empty first version unless it already has one."""
-        schema = schema or self.schemas[table]
-        self.schemas.setdefault(table, schema)
-        if not self.exists(table):
-            self.write(table, self.spark.createDataFrame([], schema))
+        """Declare ``table``'s layout unless it is already known.
+
+        A declared table without a committed version reads as empty, so no
+        job is spent writing empty first versions.
+        """
+        self.schemas.setdefault(table, schema or self.schemas[table])
 
     # -- catalog exposure ----------------------------------------------------
     def register_catalog(self, database: str, tables: list[str]) -> None:
@@ -137,4 +151,11 @@ class TableStore:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                 self.spark.sql(f"REFRESH TABLE {name}")
             else:
-                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+                cols = ""
+                if table in self.schemas:
+                    cols = "(" + ", ".join(
+                        f"`{f.name}` {f.dataType.simpleString()}" for f in self.schemas[table].fields
+                    ) + ") "
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {name} {cols}USING parquet LOCATION '{path}'"
+                )
