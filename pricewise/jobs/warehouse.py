@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.jobs.inputs import CLEAN_CTE, FACTS_CTE, STAGING_CTE, clean_rows, staging_table
+from pricewise.jobs.inputs import (
+    CLEAN_CTE,
+    FACTS_CTE,
+    QUARTILES_CTE,
+    STAGING_CTE,
+    clean_rows,
+    staging_table,
+)
 from pricewise.operators import cleaning, dimensions, facts, quality, staging
 from pricewise.plans import sql_path
 from pricewise.plans.fact_upsert import apply_fact_batches
@@ -88,6 +95,22 @@ def dim_product_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_product_first_seen(cleaning.transform_clean(staging_table(spark, data_dir)))
 
 
+DIM_PRODUCT_FIRST_SEEN_SQL = (
+    "WITH "
+    + QUARTILES_CTE
+    + """,
+clean AS (
+    SELECT p.* FROM partly p, bounds b
+    WHERE CAST(p.price_gbp AS DOUBLE) BETWEEN b.lower_bound AND b.upper_bound
+)
+SELECT printf('P%03d', row_number() OVER (ORDER BY min(CAST(substr(fact_id, 2) AS BIGINT)), product_name))
+           AS product_id,
+       product_name
+FROM clean GROUP BY product_name
+"""
+)
+
+
 def dim_product_extend(
     spark: SparkSession, data_dir: str, first_batch_before: str = "2025-11-01"
 ) -> DataFrame:

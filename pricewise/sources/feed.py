@@ -61,8 +61,9 @@ def _field_count(line: Column) -> Column:
 
 
 def normalized_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with a leading byte-order mark and trailing carriage returns removed."""
-    text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), "\r+$", "")
+    """Distinct lines without trailing carriage returns; header lines also lose a byte-order mark."""
+    no_cr = F.regexp_replace(F.col("line"), "\r+$", "")
+    text = F.when(F.col("line_no") == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
     return (
         lines.select("file_name", "line_no", "line")
         .distinct()

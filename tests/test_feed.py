@@ -157,3 +157,36 @@ def test_typed_read_fails_on_malformed_values(spark, bad):
     ).write.option("header", "true").csv(path)
     with pytest.raises(Exception):
         csv_io.read_csv(spark, path, OBS_SCHEMA).collect()
+
+
+def test_staging_load_matches_brute_force(spark, small_dir):
+    import pandas as pd
+
+    from pricewise.jobs.feeds import load_staging_from_csv
+
+    obs = pd.read_parquet(f"{small_dir}/price_obs.parquet")
+    latest = obs.sort_values("ingest_seq").groupby("fact_id").tail(1)
+    expected = {
+        r.fact_id: (
+            r.fact_id,
+            None if pd.isna(r.raw_date) else r.raw_date,
+            r.supermarket,
+            r.product_name,
+            None if pd.isna(r.price_gbp) else r.price_gbp,
+        )
+        for r in latest.itertuples()
+    }
+    table = pq.read_table(f"{small_dir}/feed_lines.parquet").to_pylist()
+    good, _ = brute_force([(r["file_name"], r["line_no"], r["line"]) for r in table])
+    for pos in sorted(good):
+        expected[good[pos][0]] = good[pos]
+    got = {r.fact_id: tuple(r) for r in load_staging_from_csv(spark, small_dir).collect()}
+    assert set(got) == set(expected)
+
+    def norm(row):
+        return tuple(
+            None if v is None or (isinstance(v, float) and v != v) else (v.date() if hasattr(v, "date") and callable(v.date) else v)
+            for v in row
+        )
+
+    assert {k: norm(v) for k, v in got.items()} == {k: norm(v) for k, v in expected.items()}

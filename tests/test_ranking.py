@@ -53,3 +53,17 @@ def test_approx_quantiles_rank_error_is_bounded(spark):
         at_or_below = sum(1 for x in values if x <= v)
         assert below <= q * n + 0.001 * n
         assert at_or_below >= q * n - 0.001 * n
+
+
+def test_approx_quartiles_job_within_rank_error(spark, small_dir):
+    from pricewise.jobs.quality import approx_price_quartiles
+    from pricewise.jobs.inputs import staging_table
+    from pricewise.operators.cleaning import partly_cleaned
+
+    prices = [float(r.price_gbp) for r in partly_cleaned(staging_table(spark, small_dir)).collect()]
+    n = len(prices)
+    got = approx_price_quartiles(spark, small_dir).first()
+    for q, v in ((0.25, got.q1), (0.75, got.q3)):
+        assert v in set(prices)
+        assert sum(1 for x in prices if x < v) <= q * n + 0.001 * n
+        assert sum(1 for x in prices if x <= v) >= q * n - 0.001 * n
