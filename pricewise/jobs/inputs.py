@@ -23,7 +23,7 @@ def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.named_facts(clean_rows(spark, data_dir), tables.supermarkets(spark, data_dir))
 
 
-# SQL building blocks shared by the reference queries (DuckDB dialect).
+# Common table expressions shared by the plain-SQL statements of the queries (DuckDB dialect).
 STAGING_CTE = """
 staging AS (
     SELECT fact_id, raw_date, supermarket, product_name, price_gbp

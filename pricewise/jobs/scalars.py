@@ -3,7 +3,7 @@
 Each query shows, per staging row, what the string, date, arithmetic and
 conditional expressions of the cleaning and loading steps produce, so a
 change of engine or settings that alters one of them shows up as a
-difference against the reference SQL.
+difference against the plain SQL statement of the same query.
 """
 
 from __future__ import annotations

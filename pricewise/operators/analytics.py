@@ -60,7 +60,7 @@ def supermarket_ranking(facts: DataFrame) -> DataFrame:
     return per_store.withColumn("price_rank", F.rank().over(w).cast("int"))
 
 
-def _cheapest_dearest(per_group: DataFrame, group: str, member: str, mean: str) -> list[Column]:
+def _cheapest_dearest(member: str, mean: str) -> list[Column]:
     """Aggregates naming the member with the lowest and highest mean; ties to the smallest name."""
     return [
         F.min_by(F.col(member), F.struct(F.col(mean), F.col(member))).alias("_cheap"),
@@ -75,7 +75,7 @@ def product_comparison(facts: DataFrame) -> DataFrame:
     per = facts.groupBy("product_name", "supermarket_name").agg(_mean().alias("_m"))
     out = per.groupBy("product_name").agg(
         F.count(F.lit(1)).alias("stores"),
-        *_cheapest_dearest(per, "product_name", "supermarket_name", "_m"),
+        *_cheapest_dearest("supermarket_name", "_m"),
     )
     return out.select(
         "product_name",
@@ -129,12 +129,6 @@ def supermarket_volatility(facts: DataFrame) -> DataFrame:
     )
 
 
-def with_category(facts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Facts with the catalog category of their exact product name (NULL when absent)."""
-    cat = catalog.select("product_name", "category")
-    return facts.join(cat, "product_name", "left")
-
-
 def category_extremes(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Cheapest and dearest store per category by mean price; ties to the smallest name."""
     cat = catalog.select("product_name", "category").filter(F.col("category").isNotNull())
@@ -143,7 +137,7 @@ def category_extremes(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("category", "supermarket_name")
         .agg(_mean().alias("_m"))
     )
-    out = per.groupBy("category").agg(*_cheapest_dearest(per, "category", "supermarket_name", "_m"))
+    out = per.groupBy("category").agg(*_cheapest_dearest("supermarket_name", "_m"))
     return out.select(
         "category",
         F.col("_cheap").alias("cheapest_store"),

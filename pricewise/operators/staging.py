@@ -96,16 +96,6 @@ def repeated_keys(df: DataFrame, key: str = "fact_id", count_col: str = "key_cou
     )
 
 
-def append_conflicts(stored: DataFrame, batch: DataFrame, key: str = "fact_id") -> DataFrame:
-    """Keys that make an append invalid: repeated within the batch or already stored."""
-    within = repeated_keys(batch, key).select(key, F.lit("repeated in batch").alias("reason"))
-    stored_keys = stored.select(key).distinct()
-    already = batch.select(key).distinct().join(stored_keys, key, "left_semi").select(
-        key, F.lit("already stored").alias("reason")
-    )
-    return within.unionByName(already)
-
-
 def first_failing_batch(
     rows: DataFrame, batch_col: str = "batch_id", key: str = "fact_id"
 ) -> DataFrame:

@@ -32,7 +32,7 @@ GOLDEN_LINES = [
     ("F000000", "2026-01-01", "Tesco", "Product_002", "2.00"),
 ]
 
-# The five stores of the original survey: id, name, town, store type.
+# Five stores, made up for the tests: id, name, town, store type.
 GOLDEN_STORES = [
     ("T01", "Tesco", "London", "Superstore"),
     ("A01", "ASDA", "Birmingham", "Superstore"),

@@ -1,4 +1,7 @@
-"""Edge cases of the cleaning, numbering and date rules, on rows built here."""
+"""Edge cases of the cleaning, numbering and date rules.
+
+Every row here is made up for the tests.
+"""
 
 from __future__ import annotations
 

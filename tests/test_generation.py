@@ -1,4 +1,4 @@
-"""Survey generation: the laws every generated file must satisfy."""
+"""Survey generation: the laws every generated file must satisfy (stores made up for the tests)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Global ranks, ntiles and quantiles computed without a single-partition window."""
+"""Global ranks, ntiles and quantiles computed without a single-partition window.
+
+The values are random numbers made up for the tests.
+"""
 
 from __future__ import annotations
 
