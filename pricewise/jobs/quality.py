@@ -118,8 +118,7 @@ FIXED_OUTLIER_COUNT_SQL = (
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row data quality summary of delivered rows and staging."""
-    raw = tables.price_obs(spark, data_dir)
-    return quality.quality_report(raw, staging.staging_rows(raw))
+    return quality.quality_report(tables.price_obs(spark, data_dir))
 
 
 QUALITY_REPORT_SQL = (

@@ -7,7 +7,7 @@ Counts use ``count_if`` so an empty input gives 0, not NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.operators.staging import repeated_keys
@@ -74,21 +74,27 @@ def price_stats(rows: DataFrame, population: bool) -> DataFrame:
 
 def quality_report(
     raw: DataFrame,
-    staging: DataFrame,
     lo: float = FIXED_LOWER,
     hi: float = FIXED_UPPER,
+    key: str = "fact_id",
+    order: str = "ingest_seq",
 ) -> DataFrame:
-    """One-row summary of raw rows and staging.
+    """One-row summary of the delivered rows and of staging, from one shuffle.
 
-    Raw rows and repeated keys come from one aggregation over the delivered
-    rows; the staging profile from one aggregation over staging.
+    A single window over the key yields both each key's newest row (the
+    staging row) and the key's number of delivered rows, so raw counts,
+    repeated keys and the staging profile come from one aggregation.
     """
-    per_key = raw.groupBy("fact_id").agg(F.count(F.lit(1)).alias("_n"))
-    raw_part = per_key.agg(
+    by_key = Window.partitionBy(key)
+    newest = by_key.orderBy(F.col(order).desc())
+    stg = (
+        raw.withColumn("_rn", F.row_number().over(newest))
+        .withColumn("_n", F.count(F.lit(1)).over(by_key))
+        .filter(F.col("_rn") == 1)
+    )
+    return stg.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("raw_rows"),
         F.count_if(F.col("_n") > 1).alias("repeated_keys"),
-    )
-    stage_part = staging.agg(
         F.count(F.lit(1)).alias("total_rows"),
         *_null_counts(with_fact_id=False),
         F.count_if(_price() <= 0).alias("invalid_prices"),
@@ -98,23 +104,6 @@ def quality_report(
         F.stddev_pop(_price().cast("double")).alias("std_price"),
         F.count_if(_outside(lo, hi)).alias("outliers"),
     )
-    cols = [
-        "raw_rows",
-        "repeated_keys",
-        "total_rows",
-        "null_dates",
-        "null_supermarket",
-        "null_product",
-        "null_price",
-        "invalid_prices",
-        "min_price",
-        "max_price",
-        "avg_price",
-        "std_price",
-        "outliers",
-    ]
-    both = raw_part.unionByName(stage_part, allowMissingColumns=True)
-    return both.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def preview(staging: DataFrame, n: int = 10, key: str = "fact_id") -> DataFrame:
