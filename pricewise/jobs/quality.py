@@ -175,6 +175,29 @@ WHERE CAST(p.price_gbp AS DOUBLE) < b.lower_bound OR CAST(p.price_gbp AS DOUBLE)
 )
 
 
+def price_outliers_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partly cleaned rows outside their own product's 1.5 × IQR fences, with the fences."""
+    return cleaning.product_iqr_outliers(cleaning.partly_cleaned(staging_table(spark, data_dir)))
+
+
+PRICE_OUTLIERS_BY_PRODUCT_SQL = (
+    "WITH "
+    + PARTLY_CLEANED_CTE
+    + """,
+q AS (
+    SELECT product_name, quantile_cont(CAST(price_gbp AS DOUBLE), 0.25) AS q1,
+           quantile_cont(CAST(price_gbp AS DOUBLE), 0.75) AS q3
+    FROM partly GROUP BY product_name
+), f AS (
+    SELECT product_name, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound FROM q
+)
+SELECT p.fact_id, p.raw_date, p.supermarket, p.product_name, p.price_gbp, f.lower_bound, f.upper_bound
+FROM partly p JOIN f ON p.product_name = f.product_name
+WHERE CAST(p.price_gbp AS DOUBLE) < f.lower_bound OR CAST(p.price_gbp AS DOUBLE) > f.upper_bound
+"""
+)
+
+
 def transform_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Script-path cleaning: writes the step counts and the clean CSV export, returns the export.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.functions.text import strip_spaces
-from pricewise.operators.ranking import exact_quantiles
+from pricewise.operators.ranking import exact_quantiles, grouped_exact_quantiles
 from pricewise.sources.tables import OBS_COLUMNS
 
 def _price() -> Column:
@@ -163,3 +163,24 @@ def cleaning_funnel(staging: DataFrame, factor: float = 1.5) -> DataFrame:
     return wide.selectExpr(f"stack({len(steps)}, {stacked}) as (step, row_count)").select(
         "step", F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")
     )
+
+
+def product_iqr_outliers(rows: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Rows outside their own product's 1.5 × IQR fences, with those fences.
+
+    One pass over all products together hides the outliers of cheap items
+    behind the spread of dear ones; here each product gets its own exact
+    quartiles.  The per-product fences table has one row per product and is
+    joined back on the product name.
+    """
+    q = grouped_exact_quantiles(rows, "product_name", "price_gbp", [0.25, 0.75], ["q1", "q3"])
+    iqr = F.col("q3") - F.col("q1")
+    fences = q.select(
+        "product_name",
+        (F.col("q1") - F.lit(factor) * iqr).alias("lower_bound"),
+        (F.col("q3") + F.lit(factor) * iqr).alias("upper_bound"),
+    )
+    p = F.col("price_gbp").cast("double")
+    return rows.join(fences, "product_name").filter(
+        (p < F.col("lower_bound")) | (p > F.col("upper_bound"))
+    ).select(*OBS_COLUMNS, "lower_bound", "upper_bound")

@@ -211,3 +211,53 @@ def approx_quantiles(
     arr = F.percentile_approx(F.col(value).cast("double"), probabilities, accuracy)
     one = df.agg(arr.alias("_q"))
     return one.select(*[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def grouped_exact_quantiles(
+    df: DataFrame,
+    group: str,
+    value: str,
+    probabilities: list[float],
+    names: list[str],
+) -> DataFrame:
+    """Exact, linearly interpolated quantiles per group: ``group`` plus one DOUBLE per name.
+
+    Rows are first counted per (group, distinct value), so a group holding a
+    large share of all rows costs one row per distinct value; the running
+    counts then run per group over those distinct values only.
+    """
+    counts = (
+        df.select(F.col(group), F.col(value).cast("double").alias("_v"))
+        .filter(F.col("_v").isNotNull())
+        .groupBy(group, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    w = Window.partitionBy(group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        counts.withColumn("_through", F.sum("_c").over(w))
+        .withColumn("_before", F.col("_through") - F.col("_c"))
+        .withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
+    )
+    aggs = []
+    for q, name in zip(probabilities, names):
+        h = (F.col("_n") - 1) * F.lit(q)
+        lo = F.floor(h)
+        covers_lo = (F.col("_before") <= lo) & (lo < F.col("_through"))
+        covers_hi = (F.col("_before") <= lo + 1) & (lo + 1 < F.col("_through"))
+        aggs += [
+            F.max(F.when(covers_lo, F.col("_v"))).alias(f"{name}_lo"),
+            F.max(F.when(covers_hi, F.col("_v"))).alias(f"{name}_hi"),
+            F.max(h - lo).alias(f"{name}_f"),
+        ]
+    one = ranked.groupBy(group).agg(*aggs)
+    return one.select(
+        group,
+        *[
+            (
+                F.col(f"{name}_lo")
+                + F.col(f"{name}_f")
+                * (F.coalesce(F.col(f"{name}_hi"), F.col(f"{name}_lo")) - F.col(f"{name}_lo"))
+            ).alias(name)
+            for name in names
+        ],
+    )

@@ -70,3 +70,19 @@ def test_approx_quartiles_job_within_rank_error(spark, small_dir):
         assert v in set(prices)
         assert sum(1 for x in prices if x < v) <= q * n + 0.001 * n
         assert sum(1 for x in prices if x <= v) >= q * n - 0.001 * n
+
+
+def test_grouped_quantiles_match_pandas(spark):
+    import random as _r
+
+    rnd = _r.Random(4)
+    # A hot group with most rows, a small one and a single-row one.
+    rows = [("hot", round(rnd.uniform(0, 5), 2)) for _ in range(900)]
+    rows += [("small", round(rnd.uniform(0, 50), 2)) for _ in range(37)]
+    rows += [("one", 3.0), ("small", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.a, r.b) for r in ranking.grouped_exact_quantiles(df, "g", "v", [0.25, 0.75], ["a", "b"]).collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna()
+    for g, part in pdf.groupby("g"):
+        assert abs(got[g][0] - part.v.quantile(0.25)) < 1e-9
+        assert abs(got[g][1] - part.v.quantile(0.75)) < 1e-9
