@@ -33,7 +33,7 @@ def generate_raw_prices(
     products: int = 200,
     seed: int = 42,
 ) -> DataFrame:
-    """Write a synthetic raw price CSV folder (header line, replacing earlier output) and read it back."""
+    """Write a synthetic raw price CSV folder (header line) to a new run folder and read it back."""
     rows = generate.generate_raw_prices(
         spark, tables.supermarkets(spark, data_dir), start, days, products, seed
     )

@@ -26,8 +26,12 @@ _KEEP_TEXT = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path`` with ``df`` (header line, text kept as is)."""
-    df.write.mode("overwrite").options(**_KEEP_TEXT).csv(path)
+    """Write ``df`` as a CSV folder at ``path`` (header line, text kept as is).
+
+    The folder must not exist yet: an export never deletes files it did not
+    make, so callers write each run to a new folder.
+    """
+    df.write.mode("errorifexists").options(**_KEEP_TEXT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
