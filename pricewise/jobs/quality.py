@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from pricewise.jobs.inputs import PARTLY_CLEANED_CTE, QUARTILES_CTE, STAGING_CTE, staging_table
 from pricewise.operators import cleaning, quality, ranking, staging
+from pricewise.plans import script_path
 from pricewise.session import run_folder
-from pricewise.sources import csv_io, tables
+from pricewise.sources import tables
 from pricewise.sources.store import TableStore
-from pricewise.sources.tables import OBS_SCHEMA
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,12 +205,8 @@ def transform_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     is what a downstream load would see.
     """
     root = run_folder(spark, "transform-clean")
-    stg = staging_table(spark, data_dir)
     store = TableStore(spark, root)
-    store.write("cleaning_funnel", cleaning.cleaning_funnel(stg))
-    csv_path = f"{root}/retail_clean_csv"
-    csv_io.write_csv(cleaning.transform_clean(stg), csv_path)
-    return csv_io.read_csv(spark, csv_path, OBS_SCHEMA)
+    return script_path.clean_and_export(store, staging_table(spark, data_dir), f"{root}/retail_clean_csv")
 
 
 TRANSFORM_CLEAN_SQL = (

@@ -100,6 +100,17 @@ def check_stores(clean: DataFrame, stores: DataFrame, sample: int = 20) -> DataF
     return matched
 
 
+def raise_for_unknown_stores(rejected: DataFrame, sample: int = 20) -> None:
+    """Raise ``UnknownStoreError`` when ``rejected`` (rows without a store match) has rows.
+
+    Meant for a materialized table of rejected rows, so the count and the
+    bounded sample do not recompute the cleaning.
+    """
+    bad = rejected.select("fact_id", "supermarket").orderBy("fact_id").limit(sample).collect()
+    if bad:
+        raise UnknownStoreError(bad, rejected.count())
+
+
 def script_facts(matched: DataFrame, products: DataFrame) -> DataFrame:
     """Script-path facts from store-matched clean rows and a product dimension (exact names)."""
     return matched.join(products.select("product_id", "product_name"), "product_name", "inner").select(

@@ -81,24 +81,33 @@ def load_staging_from_csv(
 def clean_and_export(store: TableStore, stg: DataFrame, csv_path: str) -> DataFrame:
     """Script-path cleaning: step counts to ``cleaning_funnel``, clean rows to a CSV folder.
 
-    Returns the clean rows as read back from the export.
+    The partly cleaned rows (no NULLs, positive price, no repeats) are
+    written once as ``partly_cleaned``; the fences, the step counts and the
+    export all read that table instead of recomputing staging and the repeat
+    removal for each action.  Returns the clean rows as read back from the
+    export.
     """
-    store.write("cleaning_funnel", cleaning.cleaning_funnel(stg))
-    csv_io.write_csv(cleaning.transform_clean(stg), csv_path)
+    store.schemas.setdefault("partly_cleaned", OBS_SCHEMA)
+    store.write("partly_cleaned", cleaning.partly_cleaned(stg))
+    rows = store.read("partly_cleaned")
+    bounds = cleaning.iqr_bounds(cleaning.price_quartiles(rows))
+    store.write("cleaning_funnel", cleaning.cleaning_funnel(stg, deduped=rows))
+    csv_io.write_csv(cleaning.iqr_inliers(rows, bounds), csv_path)
     return csv_io.read_csv(store.spark, csv_path, OBS_SCHEMA)
 
 
 def load_analytics(store: TableStore, clean: DataFrame, stores: DataFrame) -> DataFrame:
     """Dimensions and facts from clean rows, with an exact store lookup.
 
-    Raises ``facts.UnknownStoreError`` (after writing the offending rows to
-    ``rejected_unknown_store``) before any dimension or fact is written.
+    The rows without an exact store match are written to
+    ``rejected_unknown_store`` first (one pass over the clean rows); when there
+    are any, ``facts.UnknownStoreError`` is raised before any dimension or
+    fact is written.
     """
     script_warehouse(store)
     matched, missing = facts.strict_store_split(clean, stores)
-    if missing.limit(1).count():
-        store.write("rejected_unknown_store", missing.select(*OBS_COLUMNS))
-        facts.check_stores(clean, stores)
+    store.write("rejected_unknown_store", missing.select(*OBS_COLUMNS))
+    facts.raise_for_unknown_stores(store.read("rejected_unknown_store"))
 
     stored_stores = store.read("dim_supermarket")
     new_stores = staging.insert_if_absent(stored_stores, stores, "supermarket_id")
