@@ -140,8 +140,14 @@ class TableStore:
 
     # -- catalog exposure ----------------------------------------------------
     def register_catalog(self, database: str, tables: list[str]) -> None:
-        """Create ``database`` and point one catalog table per name at its current version."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        """Create ``database`` and point one catalog table per name at its current version.
+
+        A new database is placed under the store's root, so registering never
+        writes outside the warehouse folder.
+        """
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog/{database}.db'"
+        )
         for table in tables:
             path = self.current_path(table)
             if path is None:
