@@ -88,7 +88,9 @@ def iqr_bounds(quartiles: DataFrame, factor: float = 1.5) -> DataFrame:
 
 
 def _fences(bounds: DataFrame) -> tuple[Column, Column]:
-    return bounds.select("lower_bound").scalar(), bounds.select("upper_bound").scalar()
+    """Both fences from one scalar subquery (a struct), so the quartiles are planned once."""
+    pair = bounds.select(F.struct("lower_bound", "upper_bound")).scalar()
+    return pair.getField("lower_bound"), pair.getField("upper_bound")
 
 
 def iqr_inliers(rows: DataFrame, bounds: DataFrame, price: str = "price_gbp") -> DataFrame:
