@@ -7,7 +7,7 @@ Counts use ``count_if`` so an empty input gives 0, not NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.operators.staging import repeated_keys
@@ -81,17 +81,18 @@ def quality_report(
 ) -> DataFrame:
     """One-row summary of the delivered rows and of staging, from one shuffle.
 
-    A single window over the key yields both each key's newest row (the
-    staging row) and the key's number of delivered rows, so raw counts,
-    repeated keys and the staging profile come from one aggregation.
+    One grouped aggregate per key yields both the key's number of delivered
+    rows and its newest row (``max_by`` on the load order), so raw counts,
+    repeated keys and the staging profile come from one shuffle.  Partial
+    aggregation runs before that shuffle, so a key delivered very many times
+    costs one row per task.
     """
-    by_key = Window.partitionBy(key)
-    newest = by_key.orderBy(F.col(order).desc())
-    stg = (
-        raw.withColumn("_rn", F.row_number().over(newest))
-        .withColumn("_n", F.count(F.lit(1)).over(by_key))
-        .filter(F.col("_rn") == 1)
+    cols = ["raw_date", "supermarket", "product_name", "price_gbp"]
+    per_key = raw.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.struct(*cols), F.col(order)).alias("_row"),
     )
+    stg = per_key.select(key, "_n", *[F.col("_row")[c].alias(c) for c in cols])
     return stg.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("raw_rows"),
         F.count_if(F.col("_n") > 1).alias("repeated_keys"),
