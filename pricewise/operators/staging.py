@@ -96,6 +96,22 @@ def repeated_keys(df: DataFrame, key: str = "fact_id", count_col: str = "key_cou
     )
 
 
+def append_conflicts(stored: DataFrame, batch: DataFrame, key: str = "fact_id") -> DataFrame:
+    """Keys that make appending ``batch`` invalid: ``key, reason``.
+
+    ``reason`` is ``repeated in batch`` or ``already stored``.  Both checks are
+    aggregations or semi joins on the key, with partial aggregation first.
+    """
+    within = repeated_keys(batch.select(key), key).select(key, F.lit("repeated in batch").alias("reason"))
+    already = (
+        batch.select(key)
+        .distinct()
+        .join(stored.select(key), key, "left_semi")
+        .select(key, F.lit("already stored").alias("reason"))
+    )
+    return within.unionByName(already)
+
+
 def first_failing_batch(
     rows: DataFrame, batch_col: str = "batch_id", key: str = "fact_id"
 ) -> DataFrame:

@@ -70,3 +70,21 @@ def test_stale_rows_change_nothing(spark):
     wh.apply_batch(rows.filter("batch_id = 1 AND fact_id <> 'F3'"), 1)
     got = sorted((r.date_id, r.product_name, r.obs_count) for r in wh.aggregate().collect())
     assert got == [(dt.date(2026, 1, 2), "Bread", 1), (dt.date(2026, 2, 5), "Milk", 1)]
+
+
+def test_append_refuses_repeated_keys_and_keeps_table(spark):
+    import pytest
+
+    from pricewise.plans.appends import DuplicateKeyError, append_batch
+    from pricewise.sources.tables import OBS_COLUMNS, OBS_SCHEMA
+
+    store = TableStore(spark, run_folder(spark, "appends"), {"stg": OBS_SCHEMA})
+    rows = golden.delivered(spark, FIRST).select(*OBS_COLUMNS)
+    assert append_batch(store, "stg", rows).count() == 3
+    again = golden.delivered(spark, SECOND[2:] + SECOND[2:]).select(*OBS_COLUMNS)
+    with pytest.raises(DuplicateKeyError) as err:
+        append_batch(store, "stg", again)
+    assert err.value.sample == [("F4", "repeated in batch")]
+    with pytest.raises(DuplicateKeyError):
+        append_batch(store, "stg", golden.delivered(spark, SECOND[:1]).select(*OBS_COLUMNS))
+    assert sorted(r.fact_id for r in store.read("stg").collect()) == ["F1", "F2", "F3"]
