@@ -253,7 +253,7 @@ UNION ALL SELECT 'after_outliers', CAST(count(*) AS BIGINT) FROM partly p, bound
 def price_ntile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows split into four equal-count buckets by ascending price (NULLs first)."""
     stg = staging_table(spark, data_dir).select("fact_id", "price_gbp")
-    order = [F.col("price_gbp").asc_nulls_first(), F.col("fact_id").asc()]
+    order = [F.col("price_gbp"), F.col("fact_id")]
     return ranking.with_ntile(stg, order, 4, "quartile")
 
 

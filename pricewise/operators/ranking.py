@@ -1,10 +1,19 @@
 """Global ordering without a single-partition window.
 
 ``row_number()`` or ``ntile()`` over a window with no ``PARTITION BY`` moves
-every row into one task.  Here rows are range-partitioned on the sort order
-instead; each task numbers its own rows, and the only global step is a
-running sum over one count per range partition (a table as small as the
-partition count) whose offsets are broadcast back.
+every row into one task.  Here rows are split into ordered buckets by their
+sort key instead; each bucket numbers its own rows, and the only global step
+is a running sum over one count per bucket (a table as small as the bucket
+count) whose offsets are broadcast back.
+
+A row's bucket is a pure function of its sort key: bucket boundaries are
+taken once from a bounded sample of keys (chosen by a hash of the key, so
+the sample does not depend on how the input is partitioned) and compiled
+into a binary tree of comparisons.  The per-bucket counts and the numbered
+rows are two branches of the plan; because both derive the bucket from the
+key alone they always agree, whatever the physical plan.  Sort keys must be
+a total order (add a unique tie-breaker); then even a value shared by a
+third of all rows is spread over several buckets.
 
 Exact quantiles use the same offsets over the distinct values and their
 counts, so no task ever holds all values.
@@ -15,11 +24,63 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sampled keys per bucket when choosing boundaries.
+SAMPLE_PER_BUCKET = 20
+
 
 def _default_parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _struct_literal(row, fields) -> Column:
+    return F.struct(
+        *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields]
+    )
+
+
+def _bucket_tree(key: Column, bounds: list, fields) -> Column:
+    """Index of the bucket holding ``key``: the number of boundaries below it."""
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key <= _struct_literal(bounds[mid], fields), build(lo, mid)).otherwise(
+            build(mid + 1, hi)
+        )
+
+    return build(0, len(bounds))
+
+
+def with_bucket(df: DataFrame, order: list[Column], buckets: int, out: str = "_b") -> DataFrame:
+    """Add ``out``, an ordered bucket id (0..) that depends only on the sort key.
+
+    ``order`` lists ascending sort columns (NULLs first).  Boundaries come
+    from at most ``buckets × SAMPLE_PER_BUCKET`` sampled keys, collected and
+    sorted once; the list handed to the driver is bounded by that size.
+    """
+    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+    keyed = df.select(key.alias("_k"))
+    fields = keyed.schema["_k"].dataType.fields
+    size = max(1, buckets) * SAMPLE_PER_BUCKET
+    sample = (
+        keyed.withColumn("_h", F.xxhash64("_k"))
+        .orderBy("_h", "_k")
+        .limit(size)
+        .select("_k")
+        .orderBy("_k")
+        .collect()
+    )
+    keys = [r["_k"] for r in sample]
+    step = max(1, len(keys) // max(1, buckets))
+    bounds = []
+    for i in range(step - 1, len(keys) - 1, step):
+        if not bounds or bounds[-1] != keys[i]:
+            bounds.append(keys[i])
+    bounds = bounds[: max(0, buckets - 1)]
+    return df.withColumn(out, _bucket_tree(key, bounds, fields).cast("int"))
+
+
 def with_running_total(
     df: DataFrame,
     order: list[Column],
@@ -30,63 +91,39 @@ def with_running_total(
 ) -> DataFrame:
     """Add, per row, the total ``weight`` of all rows before it and through it.
 
-    ``order`` must be a total order (add a unique tie-breaker) for the
-    positions to be repeatable.  ``weight`` defaults to 1, which makes
-    ``out_before`` the zero-based row position.
-
-    The range exchange is planned once and reused by both branches (the
-    per-partition totals and the numbered rows), and an explicit partition
-    count keeps adaptive execution from re-splitting it, so both branches
-    see the same partition ids.  Unweighted rows are numbered in the same
-    stage as the range read (sort within the partition, then the row index
-    inside ``monotonically_increasing_id``), so the whole operator costs one
-    shuffle of the data.
+    ``order`` lists ascending sort columns (NULLs first) forming a total
+    order.  ``weight`` defaults to 1, which makes ``out_before`` the
+    zero-based row position.  Costs one shuffle of the rows (by bucket) plus
+    a per-bucket count with partial aggregation.
     """
     parts = num_partitions or _default_parts(df)
-    ranged = df.repartitionByRange(parts, *order)
-    if weight is None:
-        numbered = (
-            ranged.sortWithinPartitions(*order)
-            .withColumn("_pid", F.spark_partition_id())
-            .withColumn("_w", F.lit(1).cast("long"))
-            .withColumn(
-                "_local",
-                F.monotonically_increasing_id()
-                - F.shiftleft(F.col("_pid").cast("long"), 33)
-                + 1,
-            )
-        )
-        sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    else:
-        ranged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-            "_w", weight.cast("long")
-        )
-        local = Window.partitionBy("_pid").orderBy(*order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        numbered = ranged.withColumn("_local", F.sum("_w").over(local))
-        sizes = ranged.groupBy("_pid").agg(F.sum("_w").alias("_size"))
-    # One row per range partition: a running sum over it is tiny.
+    w_col = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    bucketed = with_bucket(df, order, parts).withColumn("_w", w_col)
+    sizes = bucketed.groupBy("_b").agg(F.sum("_w").alias("_size"))
+    # One row per bucket: a running sum over it is tiny, and so is the broadcast.
     offsets = sizes.select(
-        "_pid",
-        (
-            F.sum("_size").over(
-                Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-            )
+        "_b",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
         ).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+    )
+    local = Window.partitionBy("_b").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    numbered = bucketed.withColumn("_local", F.sum("_w").over(local))
     return (
-        numbered.join(F.broadcast(offsets), "_pid")
+        numbered.join(F.broadcast(offsets), "_b")
         .withColumn(out_through, F.col("_offset") + F.col("_local"))
         .withColumn(out_before, F.col(out_through) - F.col("_w"))
-        .drop("_pid", "_w", "_local", "_offset")
+        .drop("_b", "_w", "_local", "_offset")
     )
 
 
 def with_global_position(
     df: DataFrame, order: list[Column], out: str = "position", num_partitions: int | None = None
 ) -> DataFrame:
-    """Add the zero-based position of each row in ``order``."""
+    """Add the zero-based position of each row in ``order`` (ascending, NULLs first)."""
     return with_running_total(
         df, order, None, out_before=out, out_through="_through", num_partitions=num_partitions
     ).drop("_through")
@@ -117,8 +154,7 @@ def with_ntile(
 ) -> DataFrame:
     """``NTILE(buckets) OVER (ORDER BY order)`` computed without one global partition.
 
-    The row count comes from the per-partition totals already computed for
-    the offsets' running sum.
+    ``order`` lists ascending sort columns (NULLs first) forming a total order.
     """
     pos = with_running_total(df, order, None, "_pos", "_thr", num_partitions)
     total = pos.agg(F.max("_thr")).scalar()

@@ -38,7 +38,7 @@ def test_one_row(spark):
     assert quality.price_stats(one, population=True).first().std_price == 0.0
     assert quality.price_stats(one, population=False).first().std_price is None
     assert cleaning.transform_clean(one).count() == 1
-    order = [F.col("price_gbp").asc_nulls_first(), F.col("fact_id")]
+    order = [F.col("price_gbp"), F.col("fact_id")]
     b = ranking.with_ntile(one, order, 4, "q").first()
     assert b.q == 1
 

@@ -41,3 +41,13 @@ def test_grid_has_every_cell_once(spark):
     assert grid.count() == 3 * 5 * 1001
     assert grid.select("raw_date", "supermarket", "product_name").distinct().count() == 3 * 5 * 1001
     assert grid.filter(F.col("product_name") == "Product_1000").count() == 15
+
+
+def test_ids_gap_free_on_a_larger_grid(spark):
+    rows = generate.generate_raw_prices(spark, golden.stores(spark), "2026-01-01", 90, 200, seed=7)
+    stats = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("fact_id").alias("ids"),
+        F.max(F.substring("fact_id", 2, 20).cast("long")).alias("top"),
+    ).first()
+    assert stats.n == stats.ids == stats.top + 1

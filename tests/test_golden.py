@@ -38,7 +38,7 @@ def test_profiles(raw, stg):
 
 
 def test_ntile_bucket_minimums(stg):
-    order = [F.col("price_gbp").asc_nulls_first(), F.col("fact_id")]
+    order = [F.col("price_gbp"), F.col("fact_id")]
     b = ranking.with_ntile(stg.select("fact_id", "price_gbp"), order, 4, "q")
     mins = b.groupBy("q").agg(F.min("price_gbp").alias("m")).collect()
     by = {r.q: r.m for r in mins}

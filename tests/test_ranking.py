@@ -22,7 +22,7 @@ def _values(spark, n, seed, nulls=True):
 
 def test_ntile_matches_sql_ntile(spark):
     df, _ = _values(spark, 1001, 7)
-    order = [F.col("p").asc_nulls_first(), F.col("id")]
+    order = [F.col("p"), F.col("id")]
     ours = {r.id: r.q for r in ranking.with_ntile(df, order, 4, "q", num_partitions=5).collect()}
     df.createOrReplaceTempView("ntile_input")
     sql = spark.sql("SELECT id, ntile(4) OVER (ORDER BY p NULLS FIRST, id) AS q FROM ntile_input")
@@ -31,7 +31,7 @@ def test_ntile_matches_sql_ntile(spark):
 
 def test_positions_do_not_depend_on_partitioning(spark):
     df, _ = _values(spark, 777, 3)
-    order = [F.col("p").asc_nulls_first(), F.col("id")]
+    order = [F.col("p"), F.col("id")]
     a = {r.id: r.position for r in ranking.with_global_position(df, order, num_partitions=2).collect()}
     b = {r.id: r.position for r in ranking.with_global_position(df, order, num_partitions=13).collect()}
     assert a == b and sorted(a.values()) == list(range(777))
@@ -86,3 +86,24 @@ def test_grouped_quantiles_match_pandas(spark):
     for g, part in pdf.groupby("g"):
         assert abs(got[g][0] - part.v.quantile(0.25)) < 1e-9
         assert abs(got[g][1] - part.v.quantile(0.75)) < 1e-9
+
+
+def test_positions_are_exact_on_many_buckets(spark):
+    # Made-up keys with a value shared by a third of the rows and some NULLs.
+    df = spark.range(60000).select(
+        F.col("id"),
+        F.when(F.col("id") % 3 == 0, F.lit(5.0))
+        .when(F.col("id") % 97 == 0, F.lit(None))
+        .otherwise((F.col("id") * 7919 % 1000).cast("double"))
+        .alias("p"),
+    )
+    order = [F.col("p"), F.col("id")]
+    ours = ranking.with_ntile(df, order, 4, "q", num_partitions=37)
+    df.createOrReplaceTempView("many_buckets")
+    sql = spark.sql("SELECT id, ntile(4) OVER (ORDER BY p NULLS FIRST, id) AS q FROM many_buckets")
+    assert ours.join(sql.withColumnRenamed("q", "q2"), "id").filter("q <> q2").count() == 0
+    pos = ranking.with_global_position(df, order, num_partitions=37)
+    stats = pos.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(stats) == (0, 59999, 60000)
+    sizes = ranking.with_bucket(df, order, 37).groupBy("_b").count().collect()
+    assert len(sizes) > 20 and max(r["count"] for r in sizes) < 60000 / 3
