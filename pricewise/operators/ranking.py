@@ -24,10 +24,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewise.session import checkpoint_root
+
 # Sampled keys per bucket when choosing boundaries.
 SAMPLE_PER_BUCKET = 20
 
 
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Write a small intermediate table once to the shared checkpoint folder and read it back.
+
+    Used for tables bounded by a count of distinct things (names, prices),
+    so that choosing bucket boundaries and numbering the rows do not each
+    recompute the expensive steps underneath.  The checkpoint is reliable
+    storage, so a lost executor does not force a recomputation either.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _default_parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -177,7 +191,7 @@ def exact_quantiles(
     are combined before the shuffle), then ranked with running totals, and
     only the at most two values around each position are kept.
     """
-    counts = (
+    counts = materialize_small(
         df.select(F.col(value).cast("double").alias("_v"))
         .filter(F.col("_v").isNotNull())
         .groupBy("_v")
