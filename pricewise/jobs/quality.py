@@ -206,7 +206,8 @@ def transform_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = run_folder(spark, "transform-clean")
     store = TableStore(spark, root)
-    return script_path.clean_and_export(store, staging_table(spark, data_dir), f"{root}/retail_clean_csv")
+    stg = script_path.stage_rows(store, staging_table(spark, data_dir))
+    return script_path.clean_and_export(store, stg, f"{root}/retail_clean_csv")
 
 
 TRANSFORM_CLEAN_SQL = (

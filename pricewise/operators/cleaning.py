@@ -137,13 +137,17 @@ def cleaning_steps(staging: DataFrame, factor: float = 1.5) -> list[tuple[str, D
 
 
 def cleaning_funnel(
-    staging: DataFrame, factor: float = 1.5, deduped: DataFrame | None = None
+    staging: DataFrame,
+    factor: float = 1.5,
+    deduped: DataFrame | None = None,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Row counts at the start of script-path cleaning and after each step.
 
     The first three steps are counted in one pass with conditional counts;
     the last two need the repeat removal and the fences.  ``deduped`` may
-    pass already materialized partly cleaned rows (``partly_cleaned``).
+    pass already materialized partly cleaned rows (``partly_cleaned``) and
+    ``bounds`` fences already computed from them (``iqr_bounds``).
     """
     base = staging.select(*OBS_COLUMNS)
     complete = F.lit(True)
@@ -155,7 +159,8 @@ def cleaning_funnel(
         F.count_if(complete & (_price() > 0)).alias("after_positive_prices"),
     )
     deduped = partly_cleaned(staging) if deduped is None else deduped
-    bounds = iqr_bounds(price_quartiles(deduped), factor)
+    if bounds is None:
+        bounds = iqr_bounds(price_quartiles(deduped), factor)
     second = deduped.agg(F.count(F.lit(1)).alias("after_dedup"))
     third = iqr_inliers(deduped, bounds).agg(F.count(F.lit(1)).alias("after_outliers"))
     steps = ["staging", "after_drop_nulls", "after_positive_prices", "after_dedup", "after_outliers"]

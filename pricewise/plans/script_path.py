@@ -78,6 +78,13 @@ def load_staging_from_csv(
     return store.read("stg_retail_prices")
 
 
+def stage_rows(store: TableStore, stg: DataFrame) -> DataFrame:
+    """Write a staging table computed elsewhere (five columns) and read it back."""
+    script_warehouse(store)
+    store.write("stg_retail_prices", stg.select(*OBS_COLUMNS))
+    return store.read("stg_retail_prices")
+
+
 def clean_and_export(store: TableStore, stg: DataFrame, csv_path: str) -> DataFrame:
     """Script-path cleaning: step counts to ``cleaning_funnel``, clean rows to a CSV folder.
 
@@ -91,7 +98,7 @@ def clean_and_export(store: TableStore, stg: DataFrame, csv_path: str) -> DataFr
     store.write("partly_cleaned", cleaning.partly_cleaned(stg))
     rows = store.read("partly_cleaned")
     bounds = cleaning.iqr_bounds(cleaning.price_quartiles(rows))
-    store.write("cleaning_funnel", cleaning.cleaning_funnel(stg, deduped=rows))
+    store.write("cleaning_funnel", cleaning.cleaning_funnel(stg, deduped=rows, bounds=bounds))
     csv_io.write_csv(cleaning.iqr_inliers(rows, bounds), csv_path)
     return csv_io.read_csv(store.spark, csv_path, OBS_SCHEMA)
 
