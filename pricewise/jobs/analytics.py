@@ -317,3 +317,29 @@ SELECT dimension, group_value, CAST(observed_cells AS BIGINT) AS observed_cells,
 FROM out
 """
 )
+
+
+def store_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's like-for-like price position per category and week (100 = market average)."""
+    return analytics.store_price_position(
+        fact_rows(spark, data_dir), tables.product_catalog(spark, data_dir)
+    )
+
+
+STORE_PRICE_POSITION_SQL = (
+    "WITH "
+    + FACTS_CTE
+    + """,
+weekly AS (
+    SELECT f.*, c.category, CAST(date_trunc('week', f.date_id) AS DATE) AS period_start
+    FROM facts f JOIN product_catalog c ON f.product_name = c.product_name
+    WHERE c.category IS NOT NULL
+), market AS (
+    SELECT product_name, period_start, avg(CAST(price_gbp AS DOUBLE)) AS m FROM weekly GROUP BY ALL
+)
+SELECT w.category, w.period_start, w.supermarket_name, CAST(count(*) AS BIGINT) AS obs_count,
+       100.0 * avg(CAST(w.price_gbp AS DOUBLE) / m.m) AS price_position
+FROM weekly w JOIN market m ON w.product_name = m.product_name AND w.period_start = m.period_start
+GROUP BY w.category, w.period_start, w.supermarket_name
+"""
+)

@@ -326,3 +326,25 @@ def completeness(facts: DataFrame) -> DataFrame:
         F.col("expected_cells").cast("long"),
         (F.col("observed_cells") / F.col("expected_cells")).cast("double").alias("completeness"),
     )
+
+
+def store_price_position(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Like-for-like price position of each store per category and week.
+
+    Each fact is compared with the mean price of the same product in the
+    same week over all stores; a store's position is 100 × the mean of those
+    ratios over its facts in the category and week (100 = market average,
+    below 100 = cheaper).  Facts of products without a catalog category are
+    left out.  The product-week means are one row per product and week,
+    joined back on both keys, so a popular product is spread over its weeks.
+    """
+    cat = catalog.select("product_name", "category").filter(F.col("category").isNotNull())
+    weekly = facts.join(cat, "product_name", "inner").withColumn("period_start", week_start("date_id"))
+    market = weekly.groupBy("product_name", "period_start").agg(_mean().alias("_market"))
+    ratios = weekly.join(market, ["product_name", "period_start"]).withColumn(
+        "_ratio", _price().cast("double") / F.col("_market")
+    )
+    return ratios.groupBy("category", "period_start", "supermarket_name").agg(
+        F.count(F.lit(1)).alias("obs_count"),
+        (F.lit(100.0) * F.avg("_ratio")).alias("price_position"),
+    )
