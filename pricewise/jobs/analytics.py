@@ -343,3 +343,30 @@ FROM weekly w JOIN market m ON w.product_name = m.product_name AND w.period_star
 GROUP BY w.category, w.period_start, w.supermarket_name
 """
 )
+
+
+def price_drop_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-product days priced at least 20% below the previous seven observed days' mean."""
+    return analytics.price_drop_days(fact_rows(spark, data_dir))
+
+
+PRICE_DROP_DAYS_SQL = (
+    "WITH "
+    + FACTS_CTE
+    + """,
+daily AS (
+    SELECT supermarket_name, product_name, date_id, avg(CAST(price_gbp AS DOUBLE)) AS avg_price
+    FROM facts GROUP BY ALL
+), based AS (
+    SELECT *,
+           avg(avg_price) OVER (PARTITION BY supermarket_name, product_name ORDER BY date_id
+                                ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS baseline_price,
+           count(*) OVER (PARTITION BY supermarket_name, product_name ORDER BY date_id
+                          ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS history
+    FROM daily
+)
+SELECT supermarket_name, product_name, date_id, avg_price, baseline_price,
+       100.0 * (1 - avg_price / baseline_price) AS drop_pct
+FROM based WHERE history >= 3 AND avg_price <= 0.8 * baseline_price
+"""
+)

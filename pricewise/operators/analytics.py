@@ -348,3 +348,38 @@ def store_price_position(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("obs_count"),
         (F.lit(100.0) * F.avg("_ratio")).alias("price_position"),
     )
+
+
+def price_drop_days(
+    facts: DataFrame, drop: float = 0.20, lookback: int = 7, min_history: int = 3
+) -> DataFrame:
+    """Days when a store prices a product well below its own recent level.
+
+    Per (store, product) and observed day: the daily mean price, and the mean
+    of the previous ``lookback`` observed daily means (at least
+    ``min_history`` of them).  A drop day has a daily mean at least ``drop``
+    below that baseline.  The window runs over daily means per pair, so a
+    popular pair holds at most one row per day.
+    """
+    daily = facts.groupBy("supermarket_name", "product_name", "date_id").agg(
+        _mean().alias("avg_price")
+    )
+    w = (
+        Window.partitionBy("supermarket_name", "product_name")
+        .orderBy("date_id")
+        .rowsBetween(-lookback, -1)
+    )
+    with_base = daily.withColumn("baseline_price", F.avg("avg_price").over(w)).withColumn(
+        "_history", F.count(F.lit(1)).over(w)
+    )
+    return with_base.filter(
+        (F.col("_history") >= min_history)
+        & (F.col("avg_price") <= F.lit(1.0 - drop) * F.col("baseline_price"))
+    ).select(
+        "supermarket_name",
+        "product_name",
+        "date_id",
+        "avg_price",
+        "baseline_price",
+        (F.lit(100.0) * (1 - F.col("avg_price") / F.col("baseline_price"))).alias("drop_pct"),
+    )
