@@ -2,8 +2,9 @@
 
 Steps and the tables they write (all in one ``TableStore``):
 
-1. ``load_staging_from_csv`` - parse delivered lines, quarantine bad lines
-   (``rejected_lines``), replace staging rows by key (``stg_retail_prices``).
+1. ``load_staging_from_csv`` - parse delivered lines once (``parsed_lines``),
+   quarantine bad lines (``rejected_lines``), replace staging rows by key
+   (``stg_retail_prices``).
 2. ``transform_clean`` (see ``pricewise.operators.cleaning``) plus the clean
    CSV export and the step counts.
 3. ``load_analytics`` - check every store name before any write, then add
@@ -34,7 +35,17 @@ REJECT_SCHEMA = T.StructType(
     ]
 )
 
+PARSED_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        *OBS_SCHEMA.fields,
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
 SCRIPT_TABLES = {
+    "parsed_lines": PARSED_SCHEMA,
     "stg_retail_prices": OBS_SCHEMA,
     "rejected_lines": REJECT_SCHEMA,
     "cleaning_funnel": T.StructType(
@@ -66,7 +77,10 @@ def load_staging_from_csv(
     same lines again gives the same staging table.
     """
     script_warehouse(store)
-    parsed = feed.parse_lines(lines)
+    # Parse once (one de-duplicating shuffle of the lines); the quarantine and
+    # the staging load both read the parsed table.
+    store.write("parsed_lines", feed.parse_lines(lines))
+    parsed = store.read("parsed_lines")
     store.write("rejected_lines", feed.rejected_lines(parsed))
     stored = store.read("stg_retail_prices")
     if earlier is not None and not stored.limit(1).count():
