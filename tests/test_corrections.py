@@ -88,3 +88,20 @@ def test_append_refuses_repeated_keys_and_keeps_table(spark):
     with pytest.raises(DuplicateKeyError):
         append_batch(store, "stg", golden.delivered(spark, SECOND[:1]).select(*OBS_COLUMNS))
     assert sorted(r.fact_id for r in store.read("stg").collect()) == ["F1", "F2", "F3"]
+
+
+def test_stream_one_delivery_per_batch_equals_rebuild(spark):
+    from pricewise.plans.sql_path import build_sql_path
+    from pricewise.streaming.incremental import DELIVERED_SCHEMA, run_incremental
+
+    root = run_folder(spark, "stream-one-file")
+    rows = _deliveries(spark).select(*DELIVERED_SCHEMA.fieldNames())
+    # One landing file per made-up delivery batch.
+    rows.repartition("batch_id").write.partitionBy("batch_id").parquet(f"{root}/landing")
+    wh = run_incremental(
+        spark, f"{root}/landing", golden.stores(spark), f"{root}/wh", f"{root}/ckpt", files_per_batch=1
+    )
+    full = build_sql_path(spark, rows, golden.stores(spark), f"{root}/full")
+    assert sorted(tuple(r) for r in wh.aggregate().collect()) == sorted(
+        tuple(r) for r in full.agg_daily_prices.collect()
+    )
