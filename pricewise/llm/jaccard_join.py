@@ -3,9 +3,10 @@
 Every document's distinct shingles are put in one global order, rare ones
 first.  If two sets have a Jaccard similarity of at least ``t``, then for any
 ``l`` their prefixes of ``size - overlap + l`` shingles have ``l`` shingles in
-common.  Each document picks its own ``l``: a longer prefix costs more
-postings, but lets fewer candidates through, because they must share more of
-it.  A pair is held to the smaller of its two ``l``.
+common.  Each document picks its own ``l`` by estimated cost: a longer prefix
+costs more postings, but lets fewer candidates through, because they must
+share more of it.  A pair is held to the smaller of its two ``l`` before its
+whole sets are compared.
 
 Copies are never expanded into pairs.  Equal sets are one node.  Every
 shingle's documents are first compared with one or two of them (pivots);
@@ -161,12 +162,11 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def _may_match(x: str, y: str, percent: int):
-    """Both places of a common shingle lie in the prefixes that this pair's sizes ask for."""
+    """Both places of a common shingle are early enough for a first match of sets of these two sizes."""
     overlap = F.ceil(percent * (F.col(f"{x}.n") + F.col(f"{y}.n")) / (100 + percent) - 1e-9)
-    need = F.least(f"{x}.need", f"{y}.need")
     return (
-        (F.col(f"{x}.place") < F.col(f"{x}.n") - overlap + need)
-        & (F.col(f"{y}.place") < F.col(f"{y}.n") - overlap + need)
+        (F.col(f"{x}.place") <= F.col(f"{x}.n") - overlap)
+        & (F.col(f"{y}.place") <= F.col(f"{y}.n") - overlap)
         & (100 * F.least(f"{x}.n", f"{y}.n") >= percent * F.greatest(f"{x}.n", f"{y}.n"))
     )
 
@@ -192,16 +192,19 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     postings = _stored(
         linkable.join(copies.where("doc_id = node").select("doc_id").distinct(), "doc_id", "left_semi")
         .dropDuplicates(["doc_id", "key_a", "key_b"])
-        .select("doc_id", F.col("n").cast("int").alias("n"), "need", F.posexplode("prefix").alias("place", "token"))
+        .select("doc_id", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token"))
         .withColumn("documents", same)
         .where("documents > 1")
         .drop("documents"),
         "shingle-postings",
     )
 
-    # Two pivots for each shingle: the first documents in two fixed random orders.
-    member = F.struct("doc_id", "n", "need", "place")
-    pivots = postings.groupBy("token").agg(*(F.min_by(member, F.xxhash64("doc_id", F.lit(k))).alias(f"p{k}") for k in range(2)))
+    # Two pivots for each shingle, of the documents with the fewest rarer
+    # shingles before it: those are closest to what their copies share.
+    member = F.struct("doc_id", "n", "place")
+    pivots = postings.groupBy("token").agg(
+        *(F.min_by(member, F.struct("place", F.xxhash64("doc_id", F.lit(k)))).alias(f"p{k}") for k in range(2))
+    )
     near = (
         postings.alias("x")
         .join(pivots.select("token", F.explode(F.array_distinct(F.array("p0", "p1"))).alias("y")).select("token", "y.*").alias("y"), "token")
@@ -230,10 +233,19 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         .join(grouped.join(largest, "token").alias("y"), "token")
         .where("x.component <> y.component and (y.component = y.most or x.doc_id < y.doc_id)")
         .where(_may_match("x", "y", percent))
-        .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("x.need", "y.need")).alias("need"))
-        .where("shared >= need")
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        .distinct()
+    )
+    # Before whole sets are compared, the lengthened prefixes must share what they need.
+    prefixes = linkable.select("doc_id", "need", "prefix")
+    one, other = (prefixes.select(F.col("doc_id").alias(x), F.col("need").alias(f"need_{x}"), F.col("prefix").alias(f"prefix_{x}")) for x in "ab")
+    open_pairs = (
+        _stored(open_pairs, "open-candidates")
+        .join(one, "a")
+        .join(other, "b")
+        .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= F.least("need_a", "need_b"))
         .select("a", "b")
+        .distinct()
     )
     more = _stored(_verified(_stored(open_pairs, "open-pairs"), docs, width, percent), "open-links")
 

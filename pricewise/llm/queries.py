@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.llm.jaccard_join import jaccard_components
+from pricewise.llm.line_rules import judge_documents
 from pricewise.llm.packing import pack_documents
+from pricewise.llm.personal_data import KINDS, find_personal_data, written_spans
+from pricewise.llm.phrase_index import find_test_passages
+from pricewise.llm.quality_model import score_quality
 from pricewise.llm.token_store import read_ids, write_store
+from pricewise.llm.toxicity_model import score_toxicity
 from pricewise.llm.warc import read_archives, write_archives
 from pricewise.session import run_folder
 from pricewise.sources.tables import read_table
@@ -43,3 +48,39 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "archives")
     archives = write_archives(read_table(spark, data_dir, "pages"), folder)
     return read_archives(spark, folder, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _remainder(divisor: int):
+    """Remainder of the CRC-32 of the document id's digits."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    labels = read_table(spark, data_dir, "labels").where(_remainder(3) != 1)
+    scored = score_quality(read_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word and line measures of every document, and whether the rules keep it."""
+    return judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat ten successive words of a benchmark item."""
+    return find_test_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).drop("spans")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    labels = read_table(spark, data_dir, "labels").where(_remainder(4) != 2)
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), labels, threshold=0.3)
+    return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the exact kinds, and all spans."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s: s.kind == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(written_spans("base"), 256).alias("base_sha256"), written_spans("spans").alias("spans"))

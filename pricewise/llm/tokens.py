@@ -6,6 +6,8 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
+
 # A token never reaches over a space that a visible character follows, so the
 # text between two such spaces can be encoded on its own.
 _SPACE_BEFORE_SPACE = re.compile(r" (?=\s|$)")
@@ -20,7 +22,7 @@ class Encoder:
     emptied when it holds ``remembered`` of them.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -31,7 +33,7 @@ class Encoder:
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found]
+        return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words that follow a space."""
