@@ -370,3 +370,31 @@ SELECT supermarket_name, product_name, date_id, avg_price, baseline_price,
 FROM based WHERE history >= 3 AND avg_price <= 0.8 * baseline_price
 """
 )
+
+
+def promotion_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store-product days at 80% or less of the usual price that return to it within a week."""
+    return analytics.promotion_days(fact_rows(spark, data_dir))
+
+
+PROMOTION_DAYS_SQL = (
+    "WITH "
+    + FACTS_CTE
+    + """,
+daily AS (
+    SELECT supermarket_name, product_name, date_id,
+           CAST(round(sum(CAST(price_gbp * 100 AS BIGINT)) / count(*)) / 100 AS DECIMAL(10, 2)) AS price
+    FROM facts GROUP BY ALL
+), usual AS (
+    SELECT d.supermarket_name, d.product_name, d.date_id, d.price, quantile_disc(b.price, 0.5) AS usual_price
+    FROM daily d JOIN daily b USING (supermarket_name, product_name)
+    WHERE b.date_id BETWEEN d.date_id - 14 AND d.date_id - 1
+    GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT u.supermarket_name, u.product_name, u.date_id, u.price, u.usual_price, min(a.date_id) AS return_date
+FROM usual u JOIN daily a USING (supermarket_name, product_name)
+WHERE 100 * u.price <= 80 * u.usual_price AND a.date_id BETWEEN u.date_id + 1 AND u.date_id + 7
+  AND 100 * a.price BETWEEN 90 * u.usual_price AND 110 * u.usual_price
+GROUP BY ALL
+"""
+)

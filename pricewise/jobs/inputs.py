@@ -74,8 +74,8 @@ quartiles AS (
     FROM partly
 ),
 bounds AS (
-    SELECT q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_bound,
-           q3 + 1.5 * (q3 - q1) AS upper_bound
+    SELECT q1, q3, q3 - q1 AS iqr, round(q1 - 1.5 * (q3 - q1), 8) AS lower_bound,
+           round(q3 + 1.5 * (q3 - q1), 8) AS upper_bound
     FROM quartiles
 )"""
 )

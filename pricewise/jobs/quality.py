@@ -189,7 +189,7 @@ q AS (
            quantile_cont(CAST(price_gbp AS DOUBLE), 0.75) AS q3
     FROM partly GROUP BY product_name
 ), f AS (
-    SELECT product_name, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound FROM q
+    SELECT product_name, round(q1 - 1.5 * (q3 - q1), 8) AS lower_bound, round(q3 + 1.5 * (q3 - q1), 8) AS upper_bound FROM q
 )
 SELECT p.fact_id, p.raw_date, p.supermarket, p.product_name, p.price_gbp, f.lower_bound, f.upper_bound
 FROM partly p JOIN f ON p.product_name = f.product_name

@@ -23,8 +23,11 @@ def _price() -> Column:
     return F.col("price_gbp")
 
 
-def _mean() -> Column:
-    return F.avg(_price().cast("double"))
+def _mean(price: Column | None = None) -> Column:
+    """Mean price from whole pence, divided once: equal means are equal doubles in any task order."""
+    price = _price() if price is None else price
+    pence = F.sum((price * 100).cast("long"))
+    return F.try_divide(pence, F.count(price)) / 100
 
 
 
@@ -132,10 +135,14 @@ def supermarket_volatility(facts: DataFrame) -> DataFrame:
 def category_extremes(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Cheapest and dearest store per category by mean price; ties to the smallest name."""
     cat = catalog.select("product_name", "category").filter(F.col("category").isNotNull())
+    # Sums per product and store first, so the join sees few rows of a popular product.
+    sums = facts.groupBy("product_name", "supermarket_name").agg(
+        F.sum((_price() * 100).cast("long")).alias("_pence"), F.count("price_gbp").alias("_n")
+    )
     per = (
-        facts.join(cat, "product_name", "inner")
+        sums.join(cat, "product_name", "inner")
         .groupBy("category", "supermarket_name")
-        .agg(_mean().alias("_m"))
+        .agg((F.try_divide(F.sum("_pence"), F.sum("_n")) / 100).alias("_m"))
     )
     out = per.groupBy("category").agg(*_cheapest_dearest("supermarket_name", "_m"))
     return out.select(
@@ -152,13 +159,12 @@ def store_type_gap(
 ) -> DataFrame:
     """Per product, over days priced at both store types: mean gap and share of days ``low`` is cheaper."""
     t = F.col("store_type")
-    p = _price().cast("double")
     daily = (
         facts.filter(t.isin(low, high))
         .groupBy("product_name", "date_id")
         .agg(
-            F.avg(F.when(t == low, p)).alias("_low"),
-            F.avg(F.when(t == high, p)).alias("_high"),
+            _mean(F.when(t == low, _price())).alias("_low"),
+            _mean(F.when(t == high, _price())).alias("_high"),
         )
         .filter(F.col("_low").isNotNull() & F.col("_high").isNotNull())
     )
@@ -350,6 +356,36 @@ def store_price_position(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def promotion_days(facts: DataFrame) -> DataFrame:
+    """Days on which a store sold a product on promotion, not at a lasting lower price.
+
+    A day's price is the mean of its facts in whole pence.  The usual price
+    is the lower median of the 14 calendar days before, from three priced
+    days at least.  A promotion costs at most 80% of it, and within the next
+    7 days a price between 90% and 110% of the same usual price returns.
+    """
+    daily = facts.groupBy("supermarket_name", "product_name", "date_id").agg(
+        F.avg("price_gbp").cast("decimal(10,2)").alias("price")
+    )
+    by_day = Window.partitionBy("supermarket_name", "product_name").orderBy(F.unix_date("date_id"))
+    before = F.sort_array(F.collect_list("price").over(by_day.rangeBetween(-14, -1)))
+    after = F.collect_list(F.struct("date_id", "price")).over(by_day.rangeBetween(1, 7))
+    usual = F.when(F.size("_before") >= 3, F.element_at("_before", F.expr("int((size(_before) + 1) div 2)")))
+    back = F.filter(
+        "_after",
+        lambda d: (100 * d.price >= 90 * F.col("usual_price")) & (100 * d.price <= 110 * F.col("usual_price")),
+    )
+    return (
+        daily.withColumn("_before", before)
+        .withColumn("_after", after)
+        .withColumn("usual_price", usual)
+        .filter(100 * F.col("price") <= 80 * F.col("usual_price"))
+        .withColumn("return_date", F.array_min(F.transform(back, lambda d: d.date_id)))
+        .filter(F.col("return_date").isNotNull())
+        .select("supermarket_name", "product_name", "date_id", "price", "usual_price", "return_date")
+    )
+
+
 def price_drop_days(
     facts: DataFrame, drop: float = 0.20, lookback: int = 7, min_history: int = 3
 ) -> DataFrame:

@@ -78,13 +78,24 @@ def iqr_bounds(quartiles: DataFrame, factor: float = 1.5) -> DataFrame:
     Input: one row ``q1, q3``.  Output: ``q1, q3, iqr, lower_bound, upper_bound``.
     """
     iqr = F.col("q3") - F.col("q1")
-    return quartiles.select(
-        "q1",
-        "q3",
-        iqr.alias("iqr"),
-        (F.col("q1") - F.lit(factor) * iqr).alias("lower_bound"),
-        (F.col("q3") + F.lit(factor) * iqr).alias("upper_bound"),
-    )
+    return quartiles.select("q1", "q3", _exact(iqr).alias("iqr"), *_around(factor))
+
+
+def _exact(value: Column) -> Column:
+    """The double nearest to the decimal value that was computed.
+
+    Fences of two-place prices need five places at most.  Rounding removes
+    the error of the steps before, so a price equal to a fence compares equal.
+    """
+    return F.round(value, 8)
+
+
+def _around(factor: float) -> list[Column]:
+    iqr = F.col("q3") - F.col("q1")
+    return [
+        _exact(F.col("q1") - F.lit(factor) * iqr).alias("lower_bound"),
+        _exact(F.col("q3") + F.lit(factor) * iqr).alias("upper_bound"),
+    ]
 
 
 def _fences(bounds: DataFrame) -> tuple[Column, Column]:
@@ -184,12 +195,7 @@ def product_iqr_outliers(rows: DataFrame, factor: float = 1.5) -> DataFrame:
     joined back on the product name.
     """
     q = grouped_exact_quantiles(rows, "product_name", "price_gbp", [0.25, 0.75], ["q1", "q3"])
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.select(
-        "product_name",
-        (F.col("q1") - F.lit(factor) * iqr).alias("lower_bound"),
-        (F.col("q3") + F.lit(factor) * iqr).alias("upper_bound"),
-    )
+    fences = q.select("product_name", *_around(factor))
     p = F.col("price_gbp").cast("double")
     return rows.join(fences, "product_name").filter(
         (p < F.col("lower_bound")) | (p > F.col("upper_bound"))

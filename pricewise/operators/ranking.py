@@ -1,19 +1,13 @@
 """Global ordering without a single-partition window.
 
 ``row_number()`` or ``ntile()`` over a window with no ``PARTITION BY`` moves
-every row into one task.  Here rows are split into ordered buckets by their
-sort key instead; each bucket numbers its own rows, and the only global step
-is a running sum over one count per bucket (a table as small as the bucket
-count) whose offsets are broadcast back.
-
-A row's bucket is a pure function of its sort key: bucket boundaries are
-taken once from a bounded sample of keys (chosen by a hash of the key, so
-the sample does not depend on how the input is partitioned) and compiled
-into a binary tree of comparisons.  The per-bucket counts and the numbered
-rows are two branches of the plan; because both derive the bucket from the
-key alone they always agree, whatever the physical plan.  Sort keys must be
-a total order (add a unique tie-breaker); then even a value shared by a
-third of all rows is spread over several buckets.
+every row into one task.  Here rows are sorted by one range shuffle on their
+whole sort key and written once to the checkpoint folder with the partition
+and the row number that they got.  The only global step is a running sum over
+one count per partition, whose offsets are broadcast back.  Because the places
+are read from storage, counts and rows always agree.  Sort keys must be a
+total order (add a unique tie-breaker); then even a value shared by a third of
+all rows is spread over several partitions.
 
 Exact quantiles use the same offsets over the distinct values and their
 counts, so no task ever holds all values.
@@ -26,15 +20,15 @@ from pyspark.sql import functions as F
 
 from pricewise.session import checkpoint_root
 
-# Sampled keys per bucket when choosing boundaries.
-SAMPLE_PER_BUCKET = 20
+# monotonically_increasing_id holds the partition above these bits and the row below.
+_ROW_BITS = 33
 
 
 def materialize_small(df: DataFrame) -> DataFrame:
     """Write a small intermediate table once to the shared checkpoint folder and read it back.
 
     Used for tables bounded by a count of distinct things (names, prices),
-    so that choosing bucket boundaries and numbering the rows do not each
+    so that sampling range boundaries and sorting the rows do not each
     recompute the expensive steps underneath.  The checkpoint is reliable
     storage, so a lost executor does not force a recomputation either.
     """
@@ -46,53 +40,16 @@ def _default_parts(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _struct_literal(row, fields) -> Column:
-    return F.struct(
-        *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in fields]
-    )
-
-
-def _bucket_tree(key: Column, bounds: list, fields) -> Column:
-    """Index of the bucket holding ``key``: the number of boundaries below it."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= _struct_literal(bounds[mid], fields), build(lo, mid)).otherwise(
-            build(mid + 1, hi)
-        )
-
-    return build(0, len(bounds))
-
-
-def with_bucket(df: DataFrame, order: list[Column], buckets: int, out: str = "_b") -> DataFrame:
-    """Add ``out``, an ordered bucket id (0..) that depends only on the sort key.
-
-    ``order`` lists ascending sort columns (NULLs first).  Boundaries come
-    from at most ``buckets × SAMPLE_PER_BUCKET`` sampled keys, collected and
-    sorted once; the list handed to the driver is bounded by that size.
-    """
-    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    keyed = df.select(key.alias("_k"))
-    fields = keyed.schema["_k"].dataType.fields
-    size = max(1, buckets) * SAMPLE_PER_BUCKET
-    sample = (
-        keyed.withColumn("_h", F.xxhash64("_k"))
-        .orderBy("_h", "_k")
-        .limit(size)
-        .select("_k")
-        .orderBy("_k")
-        .collect()
+def sorted_places(df: DataFrame, order: list[Column], num_partitions: int) -> DataFrame:
+    """``df`` in ``order`` with its place: ``_part`` (0..) and ``_row`` in that partition, stored once."""
+    checkpoint_root(df.sparkSession)
+    placed = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
+    stored = placed.withColumn("_place", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return stored.select(
+        *df.columns,
+        F.shiftright("_place", _ROW_BITS).alias("_part"),
+        F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1).alias("_row"),
     )
-    keys = [r["_k"] for r in sample]
-    step = max(1, len(keys) // max(1, buckets))
-    bounds = []
-    for i in range(step - 1, len(keys) - 1, step):
-        if not bounds or bounds[-1] != keys[i]:
-            bounds.append(keys[i])
-    bounds = bounds[: max(0, buckets - 1)]
-    return df.withColumn(out, _bucket_tree(key, bounds, fields).cast("int"))
 
 
 def with_running_total(
@@ -107,33 +64,34 @@ def with_running_total(
 
     ``order`` lists ascending sort columns (NULLs first) forming a total
     order.  ``weight`` defaults to 1, which makes ``out_before`` the
-    zero-based row position.  Costs one shuffle of the rows (by bucket) plus
-    a per-bucket count with partial aggregation.
+    zero-based row position.  Costs one sorting shuffle of the rows.
     """
-    parts = num_partitions or _default_parts(df)
-    w_col = F.lit(1).cast("long") if weight is None else weight.cast("long")
-    bucketed = with_bucket(df, order, parts).withColumn("_w", w_col)
-    sizes = bucketed.groupBy("_b").agg(F.sum("_w").alias("_size"))
-    # One row per bucket: a running sum over it is tiny, and so is the broadcast.
-    offsets = sizes.select(
-        "_b",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    local = Window.partitionBy("_b").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    numbered = bucketed.withColumn("_local", F.sum("_w").over(local))
+    placed, offsets = _with_offsets(df, order, weight, num_partitions)
+    if weight is None:
+        through = F.col("_row") + 1
+    else:
+        local = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        through = F.sum("_w").over(local)
     return (
-        numbered.join(F.broadcast(offsets), "_b")
+        placed.withColumn("_local", through)
+        .join(F.broadcast(offsets), "_part")
         .withColumn(out_through, F.col("_offset") + F.col("_local"))
         .withColumn(out_before, F.col(out_through) - F.col("_w"))
-        .drop("_b", "_w", "_local", "_offset")
+        .drop("_part", "_row", "_w", "_local", "_offset")
     )
 
 
+def _with_offsets(
+    df: DataFrame, order: list[Column], weight: Column | None, num_partitions: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """Placed rows with their weight ``_w``, and one row per partition with the weight before it."""
+    w = F.lit(1).cast("long") if weight is None else weight.cast("long")
+    placed = sorted_places(df.withColumn("_w", w), order, num_partitions or _default_parts(df))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_part").agg(F.sum("_w").alias("_size"))
+    return placed, sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+
+
 def with_global_position(
     df: DataFrame, order: list[Column], out: str = "position", num_partitions: int | None = None
 ) -> DataFrame:

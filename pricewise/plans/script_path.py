@@ -105,16 +105,17 @@ def clean_and_export(store: TableStore, stg: DataFrame, csv_path: str) -> DataFr
     The partly cleaned rows (no NULLs, positive price, no repeats) are
     written once as ``partly_cleaned``; the fences, the step counts and the
     export all read that table instead of recomputing staging and the repeat
-    removal for each action.  Returns the clean rows as read back from the
-    export.
+    removal for each action.  Returns the clean rows of the stored table, whose
+    text is exactly as delivered; the CSV folder is an export for others.
     """
     store.schemas.setdefault("partly_cleaned", OBS_SCHEMA)
     store.write("partly_cleaned", cleaning.partly_cleaned(stg))
     rows = store.read("partly_cleaned")
     bounds = cleaning.iqr_bounds(cleaning.price_quartiles(rows))
     store.write("cleaning_funnel", cleaning.cleaning_funnel(stg, deduped=rows, bounds=bounds))
-    csv_io.write_csv(cleaning.iqr_inliers(rows, bounds), csv_path)
-    return csv_io.read_csv(store.spark, csv_path, OBS_SCHEMA)
+    clean = cleaning.iqr_inliers(rows, bounds)
+    csv_io.write_csv(clean, csv_path)
+    return clean
 
 
 def load_analytics(store: TableStore, clean: DataFrame, stores: DataFrame) -> DataFrame:
@@ -150,8 +151,7 @@ def load_analytics(store: TableStore, clean: DataFrame, stores: DataFrame) -> Da
     return store.read("fact_prices")
 
 
-def empty_facts(spark) -> DataFrame:
-    """A fact frame with no rows (the result of a load that was refused)."""
-    return spark.createDataFrame([], FACT_SCHEMA).select(
-        *[F.col(f.name) for f in FACT_SCHEMA.fields]
-    )
+def keep_rejected(own: TableStore, warehouse: TableStore) -> None:
+    """Copy the rows that made a load fail to the run's own tables, where later runs leave them."""
+    own.schemas.setdefault("rejected_unknown_store", OBS_SCHEMA)
+    own.write("rejected_unknown_store", warehouse.read("rejected_unknown_store"))

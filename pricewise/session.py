@@ -45,11 +45,17 @@ def build_session(
     return builder.getOrCreate()
 
 
+def needs_shared_folder(master: str) -> bool:
+    """Whether the tasks of ``master`` run on other machines than the driver."""
+    return not master.startswith("local[") and master != "local"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session uses for checkpoints.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when the setting
-    is absent (a local test session) is a private folder created and set.
+    The cluster names it in ``spark.checkpoint.dir``.  Without the setting a
+    local session gets a private folder; on a cluster that would lose data,
+    so it is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -59,6 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if needs_shared_folder(spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="pricewise-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

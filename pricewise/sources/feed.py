@@ -22,23 +22,19 @@ from pyspark.sql import types as T
 from pricewise.sources.csv_io import MISSING_TOKENS
 from pricewise.sources.tables import OBS_COLUMNS
 
-# Lines are parsed into up to this many fields; a line with more fields than
-# the header is bad whatever the exact count, so the cap only has to exceed
-# any sensible header width.
-MAX_FIELDS = 32
-
-
-_FIELDS = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_FIELDS)])
-
 _PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _fields(line: Column) -> Column:
-    """The line's CSV fields as an array (an empty field and a missing one are both NULL)."""
+# A whole quoted field.  Possessive repeats keep long values from using up the stack.
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
+
+
+def _fields(line: Column, width: int) -> Column:
+    """The line's first ``width`` CSV fields as an array (an empty field and a missing one are both NULL)."""
     parsed = F.from_csv(
         line,
-        _FIELDS.simpleString(),
+        ", ".join(f"c{i} string" for i in range(width)),
         {
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
@@ -47,7 +43,7 @@ def _fields(line: Column) -> Column:
             "escape": '"',
         },
     )
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
 def _field_count(line: Column) -> Column:
@@ -56,7 +52,7 @@ def _field_count(line: Column) -> Column:
     (The parsed array cannot tell an empty last field from a missing one,
     since the CSV reader returns NULL for both.)
     """
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "q")
+    unquoted = F.regexp_replace(line, _QUOTED_FIELD, "$1q")
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -79,16 +75,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Header lines and empty lines are left out.
     """
     norm = normalized_lines(lines)
-    headers = norm.filter(F.col("line_no") == 1).select(
+    header_lines = norm.filter(F.col("line_no") == 1)
+    # One number; fields beyond the widest header belong to bad lines only.
+    widest = header_lines.agg(F.max(_field_count(F.col("line")))).first()[0] or 1
+    headers = header_lines.select(
         "file_name",
         _field_count(F.col("line")).alias("_width"),
         *[
-            F.array_position(_fields(F.col("line")), name).alias(f"_pos_{name}")
+            F.array_position(_fields(F.col("line"), widest), name).alias(f"_pos_{name}")
             for name in OBS_COLUMNS
         ],
     )
     data = norm.filter((F.col("line_no") > 1) & (F.col("line") != "")).withColumn(
-        "_f", _fields(F.col("line"))
+        "_f", _fields(F.col("line"), widest)
     )
     joined = data.join(headers, "file_name", "left")
 

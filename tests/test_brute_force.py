@@ -39,17 +39,17 @@ def test_folded_products_match_python_folding(spark, small_dir):
     assert [r.product_id for r in got] == [f"P{i:03d}" for i in range(1, len(expected) + 1)]
 
 
-def _script_path_expected(data_dir: str) -> pd.DataFrame | None:
-    """The script path in pandas: CSV lines over staging, cleaning, exact store lookup.
+def _script_path_expected(data_dir: str, lines: str = "feed_lines", earlier: str = "price_obs") -> pd.DataFrame | None:
+    """One run of the script path in pandas: CSV lines over staging, cleaning, exact store lookup.
 
     Returns the expected facts, or None when the load must be refused.
     """
-    obs = pd.read_parquet(f"{data_dir}/price_obs.parquet")
+    obs = pd.read_parquet(f"{data_dir}/{earlier}.parquet")
     staging = {
         r.fact_id: (r.fact_id, r.raw_date, r.supermarket, r.product_name, r.price_gbp)
         for r in _latest(obs).itertuples()
     }
-    table = pq.read_table(f"{data_dir}/feed_lines.parquet").to_pylist()
+    table = pq.read_table(f"{data_dir}/{lines}.parquet").to_pylist()
     good, _ = brute_force([(r["file_name"], r["line_no"], r["line"]) for r in table])
     for pos in sorted(good):
         staging[good[pos][0]] = good[pos]
@@ -79,14 +79,16 @@ def _script_path_expected(data_dir: str) -> pd.DataFrame | None:
     )
 
 
+def _typed(rows):
+    return sorted((r.fact_id, r.date_id, r.product_id, r.supermarket_id, float(r.price_gbp)) for r in rows)
+
+
 def test_script_path_matches_pandas(spark, small_dir):
-    expected = _script_path_expected(small_dir)
+    # The partners' run loads; the other one names unknown stores and leaves the facts alone.
+    expected = _script_path_expected(small_dir, "partner_lines", "partner_obs")
+    assert expected is not None and _script_path_expected(small_dir) is None
     got = feeds.star_schema_script_build(spark, small_dir).collect()
-    if expected is None:
-        assert got == []
-    else:
-        exp = sorted(map(tuple, expected.itertuples(index=False)))
-        assert sorted((r.fact_id, r.date_id, r.product_id, r.supermarket_id, float(r.price_gbp)) for r in got) == exp
+    assert _typed(got) == sorted(map(tuple, expected.itertuples(index=False)))
 
 
 def _write_made_up_tables(spark, folder: str) -> None:
@@ -94,31 +96,32 @@ def _write_made_up_tables(spark, folder: str) -> None:
     from tests import golden
 
     lines = [
-        ("F000001", "2026-01-01", "Tesco", "Milk", "1.00"),
-        ("F000002", "2026-01-01", "Tesco", "Milk", "1.10"),
-        ("F000003", "2026-01-01", "Aldi", "Bread", "0.90"),
-        ("F000004", "2026-01-02", "Aldi", "Bread", "0.95"),
-        ("F000005", "2026-01-02", "ASDA", "Eggs", "2.00"),
-        ("F000006", "2026-01-02", "ASDA", "Eggs", None),
-        ("F000007", "2026-01-03", "Tesco", "Tea", "0.00"),
-        ("F000008", "2026-01-03", "Tesco", "Tea", "250.00"),
-        ("F000009", "2026-01-03", "Morrisons", "Tea", "1.75"),
-        ("F000010", "2026-01-03", "Morrisons", "Milk", "1.05"),
-        ("F000003", "2026-01-01", "Aldi", "Bread", "0.85"),
-        ("F000001", "2026-01-01", "Tesco", "Milk", "1.00"),
+        ("F000001", "2026-01-01", "Tarnside", "Milk", "1.00"),
+        ("F000002", "2026-01-01", "Tarnside", "Milk", "1.10"),
+        ("F000003", "2026-01-01", "Aveline", "Bread", "0.90"),
+        ("F000004", "2026-01-02", "Aveline", "Bread", "0.95"),
+        ("F000005", "2026-01-02", "ARDEN", "Eggs", "2.00"),
+        ("F000006", "2026-01-02", "ARDEN", "Eggs", None),
+        ("F000007", "2026-01-03", "Tarnside", "Tea", "0.00"),
+        ("F000008", "2026-01-03", "Tarnside", "Tea", "250.00"),
+        ("F000009", "2026-01-03", "Marrow & Co", "Tea", "1.75"),
+        ("F000010", "2026-01-03", "Marrow & Co", "Milk", "1.05"),
+        ("F000003", "2026-01-01", "Aveline", "Bread", "0.85"),
+        ("F000001", "2026-01-01", "Tarnside", "Milk", "1.00"),
     ]
     golden.delivered(spark, lines).write.parquet(f"{folder}/price_obs.parquet")
+    golden.delivered(spark, lines).limit(0).write.parquet(f"{folder}/partner_obs.parquet")
     golden.stores(spark).write.parquet(f"{folder}/supermarkets.parquet")
     feed = [
         ("in/a.csv", 1, "product_name,price_gbp,fact_id,raw_date,supermarket"),
-        ("in/a.csv", 2, "Milk,1.20,F000002,2026-01-04,Tesco"),
-        ("in/a.csv", 3, "Bread,abc,F000011,2026-01-04,Aldi"),
-        ("in/a.csv", 4, '"Jam, strawberry",2.40,F000012,2026-01-04,Sainsbury'),
+        ("in/a.csv", 2, "Milk,1.20,F000002,2026-01-04,Tarnside"),
+        ("in/a.csv", 3, "Bread,abc,F000011,2026-01-04,Aveline"),
+        ("in/a.csv", 4, '"Jam, strawberry",2.40,F000012,2026-01-04,Sedgeley'),
         ("in/a.csv", 5, "Tea,1.80,F000013,2026-01-05"),
     ]
-    spark.createDataFrame(feed, "file_name string, line_no long, line string").write.parquet(
-        f"{folder}/feed_lines.parquet"
-    )
+    delivered = spark.createDataFrame(feed, "file_name string, line_no long, line string")
+    delivered.write.parquet(f"{folder}/feed_lines.parquet")
+    delivered.limit(0).write.parquet(f"{folder}/partner_lines.parquet")
 
 
 def test_script_path_success_matches_pandas(spark):
@@ -130,4 +133,4 @@ def test_script_path_success_matches_pandas(spark):
     assert expected is not None and len(expected) > 0
     exp = sorted(map(tuple, expected.itertuples(index=False)))
     got = feeds.star_schema_script_build(spark, folder).collect()
-    assert sorted((r.fact_id, r.date_id, r.product_id, r.supermarket_id, float(r.price_gbp)) for r in got) == exp
+    assert _typed(got) == exp

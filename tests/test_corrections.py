@@ -16,14 +16,14 @@ from tests import golden
 # Made-up deliveries: batch 1 loads three observations; batch 2 moves F1 to
 # another month, sets F2's price to 0 (which cleaning rejects) and adds F4.
 FIRST = [
-    ("F1", "2026-01-01", "Tesco", "Milk", "1.00"),
-    ("F2", "2026-01-01", "Tesco", "Milk", "2.00"),
-    ("F3", "2026-01-02", "Aldi", "Bread", "1.50"),
+    ("F1", "2026-01-01", "Tarnside", "Milk", "1.00"),
+    ("F2", "2026-01-01", "Tarnside", "Milk", "2.00"),
+    ("F3", "2026-01-02", "Aveline", "Bread", "1.50"),
 ]
 SECOND = [
-    ("F1", "2026-02-05", "Tesco", "Milk", "1.20"),
-    ("F2", "2026-01-01", "Tesco", "Milk", "0.00"),
-    ("F4", "2026-01-02", " aldi ", "Bread", "2.50"),
+    ("F1", "2026-02-05", "Tarnside", "Milk", "1.20"),
+    ("F2", "2026-01-01", "Tarnside", "Milk", "0.00"),
+    ("F4", "2026-01-02", " aveline ", "Bread", "2.50"),
 ]
 
 
@@ -50,13 +50,13 @@ def test_incremental_refreshes_both_days_and_drops_rejected(spark):
     wh = IncrementalWarehouse(spark, run_folder(spark, "incremental-small"), golden.stores(spark))
     wh.apply_batch(rows.filter("batch_id = 1"), 0)
     first = sorted((r.date_id, r.supermarket_name, r.obs_count) for r in wh.aggregate().collect())
-    assert first == [(dt.date(2026, 1, 1), "Tesco", 2), (dt.date(2026, 1, 2), "Aldi", 1)]
+    assert first == [(dt.date(2026, 1, 1), "Tarnside", 2), (dt.date(2026, 1, 2), "Aveline", 1)]
     wh.apply_batch(rows.filter("batch_id = 2"), 1)
     wh.apply_batch(rows.filter("batch_id = 2"), 1)
     got = sorted(tuple(r) for r in wh.aggregate().collect())
     assert got == [
-        (dt.date(2026, 1, 2), "Aldi", "Bread", Decimal("2.000000"), 2),
-        (dt.date(2026, 2, 5), "Tesco", "Milk", Decimal("1.200000"), 1),
+        (dt.date(2026, 1, 2), "Aveline", "Bread", Decimal("2.000000"), 2),
+        (dt.date(2026, 2, 5), "Tarnside", "Milk", Decimal("1.200000"), 1),
     ]
     facts = {r.fact_id: r.date_id for r in wh.store.read("fact_prices").collect()}
     assert facts == {"F1": dt.date(2026, 2, 5), "F3": dt.date(2026, 1, 2), "F4": dt.date(2026, 1, 2)}

@@ -21,7 +21,7 @@ def test_generated_prices_follow_the_laws(spark):
     assert ids == list(range(len(pdf)))
     assert pdf.price_gbp.min() >= 0.5 and pdf.price_gbp.max() <= 50
     # Ids increase in day, store (by id), product, observation order.
-    store_rank = {"A01": 0, "AL01": 1, "M01": 2, "S01": 3, "T01": 4}
+    store_rank = {"AR1": 0, "AV1": 1, "MA1": 2, "SE1": 3, "TA1": 4}
     name_rank = {n: store_rank[i] for i, n, _, _ in golden.GOLDEN_STORES}
     ordered = pdf.assign(_s=pdf.supermarket.map(name_rank), _n=pdf.fact_id.str[1:].astype(int))
     ordered = ordered.sort_values("_n")

@@ -105,5 +105,14 @@ def test_positions_are_exact_on_many_buckets(spark):
     pos = ranking.with_global_position(df, order, num_partitions=37)
     stats = pos.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
     assert tuple(stats) == (0, 59999, 60000)
-    sizes = ranking.with_bucket(df, order, 37).groupBy("_b").count().collect()
+    sizes = ranking.sorted_places(df, order, 37).groupBy("_part").count().collect()
     assert len(sizes) > 20 and max(r["count"] for r in sizes) < 60000 / 3
+
+
+def test_planning_does_not_grow_with_the_partition_count(spark):
+    df = spark.range(500).select("id")
+    few, many = (
+        len(ranking.with_global_position(df, [F.col("id")], num_partitions=n)._jdf.queryExecution().analyzed().toString())
+        for n in (8, 2000)
+    )
+    assert abs(many - few) < 200
