@@ -12,6 +12,8 @@ import numpy as np
 # text between two such spaces can be encoded on its own.
 _SPACE_BEFORE_SPACE = re.compile(r" (?=\s|$)")
 _BEFORE_WORD = re.compile(r" (?=\S)")
+# Marks after a letter are tokens of their own (an apostrophe may start an ending).
+_MARKS = re.compile(r"[!-&(-/:-@\[-`{-~]+$")
 
 
 class Encoder:
@@ -39,13 +41,13 @@ class Encoder:
         """Remember the ids of words that follow a space."""
         if len(self.words) + len(words) > self.remembered:
             self.words.clear()
-        ending = {w for w in words if len(w) > 1 and w[-1] in ".," and w[-2].isalpha()}
-        whole = ({w for w in words if w not in ending} | {w[:-1] for w in ending}) - self.words.keys()
-        whole = list(whole)
+        cut = {w: m.start() for w in words if (m := _MARKS.search(w)) and w[m.start() - 1 : m.start()].isalpha()}
+        whole = list(({w for w in words if w not in cut} | {w[:at] for w, at in cut.items()}) - self.words.keys())
         self.words.update(zip(whole, self._plain([" " + w for w in whole])))
-        marks = dict(zip(".,", self._plain([".", ","])))
-        for w in ending:
-            self.words[w] = self.words[w[:-1]] + marks[w[-1]]
+        marks = list({w[at:] for w, at in cut.items()})
+        ids = dict(zip(marks, self._plain(marks)))
+        for w, at in cut.items():
+            self.words[w] = self.words[w[:at]] + ids[w[at:]]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null is an empty text."""
