@@ -13,6 +13,7 @@ from pricewise.llm.packing import pack_documents
 from pricewise.llm.personal_data import KINDS, find_personal_data, written_spans
 from pricewise.llm.phrase_index import find_test_passages
 from pricewise.llm.quality_model import score_quality
+from pricewise.llm.suffix_dedup import remove_repeats
 from pricewise.llm.token_store import read_ids, write_store
 from pricewise.llm.toxicity_model import score_toxicity
 from pricewise.llm.warc import read_archives, write_archives
@@ -84,3 +85,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     counts = [F.size(F.filter("base", lambda s: s.kind == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(written_spans("base"), 256).alias("base_sha256"), written_spans("spans").alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without 50-byte strings of earlier ones."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
