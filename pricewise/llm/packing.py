@@ -15,7 +15,7 @@ from pricewise.llm.tokens import encoder
 
 # Documents are planned together up to so many text bytes; each plan's last
 # window may stay short.
-PLAN_BYTES = 4 << 20
+PLAN_BYTES = 2 << 20
 SENTENCE_ENDS = (".</w>", "!</w>", "?</w>")
 
 

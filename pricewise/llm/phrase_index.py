@@ -131,7 +131,8 @@ def find_test_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack
     match nothing, as documents and as items.
     """
     spark = docs.sparkSession
-    keyed = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    # A key that is the same in every pass; equal rows share it and their result.
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", "text")
     index = build_index(keyed)
     schema = "row long, n_words long, item string, near boolean, spans array<struct<a:int,b:int>>"
 
@@ -167,7 +168,7 @@ def find_test_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack
                 found, totals = (part if found is None else found.unionAll(part)), False
             held = [] if item is not None else None
 
-    spans = F.array_sort(F.flatten(F.collect_list("spans")))
+    spans = F.array_sort(F.flatten(F.collect_set("spans")))
     covered = F.aggregate(
         "spans",
         F.struct(F.lit(0).alias("upto"), F.lit(0).cast("long").alias("n")),
@@ -176,7 +177,7 @@ def find_test_passages(docs: DataFrame, items: DataFrame, width: int = 10, slack
     )
     exact_items = F.array_sort(F.collect_set(F.when(F.size("spans") > 0, F.col("item"))))
     by_row = found.groupBy("row").agg(
-        F.max("n_words").alias("n_words"), spans.alias("spans"), exact_items.alias("items"), F.count_if("near").alias("near_items")
+        F.max("n_words").alias("n_words"), spans.alias("spans"), exact_items.alias("items"), F.count_distinct(F.when(F.col("near"), F.col("item"))).alias("near_items")
     )
     return keyed.select("row", "doc_id").join(by_row, "row").select(
         "doc_id",

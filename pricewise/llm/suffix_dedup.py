@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from pricewise.llm import texts
 
-GRAM = 12
-SHARD_BYTES = 16 << 20
+GRAM = 16
+SHARD_BYTES = 6 << 20
 _END, _GAP, _SHIFT = 0, 1, 2  # symbols below the bytes of UTF-8, which end at 0xF4
 
 
@@ -213,7 +213,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             rows = []
             for k in np.flatnonzero(np.diff(edges)):
                 x = by[edges[k] : edges[k + 1]]
-                parts = [size[x].astype(np.int32), ids[row[x]], start[x].astype(np.int64), key[x]]
+                # 24 bits of the deciding hash tell a shard's groups apart well enough.
+                parts = [size[x].astype(np.int32), ids[row[x]], start[x].astype(np.int32), (key[x] >> np.uint64(40)).astype(np.uint32)]
                 rows.append((int(k), pack(_joined(data, place[x], size[x]).tobytes()), *(pack(p.tobytes()) for p in parts)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)] if rows else [pa.array([], t) for t in kinds], names)
 
@@ -228,9 +229,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for shard in list(held):
             columns = zip(*held.pop(shard))
             data, sizes, ids, starts, keys = (
-                np.frombuffer(b"".join(map(unpack, c)), t) for c, t in zip(columns, (np.uint8, np.int32, np.int64, np.int64, np.uint64))
+                np.frombuffer(b"".join(map(unpack, c)), t) for c, t in zip(columns, (np.uint8, np.int32, np.int64, np.int32, np.uint32))
             )
-            found = _repeated(data, sizes.astype(np.int64), ids, starts, keys, length)
+            found = _repeated(data, sizes.astype(np.int64), ids, starts.astype(np.int64), keys, length)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["doc_id", "a", "b"])
 
