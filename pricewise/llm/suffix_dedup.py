@@ -203,8 +203,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-4 * total // SHARD_BYTES))
 
     def cut(batches):
-        pack = zstandard.ZstdCompressor(level=1).compress
-        for batch, data, at in texts.blocks(batches):
+        pack = zstandard.ZstdCompressor(level=6).compress
+        # Larger blocks than elsewhere: neighbouring segments overlap and pack well together.
+        for batch, data, at in texts.blocks(batches, limit=(4 << 20) - 1):
             ids = batch.column(0).to_numpy()
             row, start, size, place, key = _segments(data, at, length)
             shard = (texts.mixed(key) % np.uint64(shards)).astype(np.int64)
