@@ -32,6 +32,9 @@ COUNT_SLICES = 64
 LONGEST_NEED = 12
 _ROW_BITS = 12
 _TOKEN_BITS = 64 - _ROW_BITS
+# Ranked shingles start with their frequency (eighths of a power of two), so all
+# that may stand in more than about 1,000 documents lie above this value.
+_FREQUENT = 8 * 10 << (_TOKEN_BITS - 8)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int, text: str = "text"):
@@ -188,16 +191,17 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     first = linkable.groupBy("key_a", "key_b", "n").agg(F.min("doc_id").alias("node"))
     copies = _stored(linkable.select("doc_id", "key_a", "key_b", "n").join(first, ["key_a", "key_b", "n"]).select("doc_id", "node"), "shingle-copies")
 
-    same = F.expr("count(*) over (partition by token)")
-    postings = _stored(
+    # Shingles of one document link nothing.  Only rare ones are looked at
+    # together; a frequent one could fill a task.
+    sets = (
         linkable.join(copies.where("doc_id = node").select("doc_id").distinct(), "doc_id", "left_semi")
         .dropDuplicates(["doc_id", "key_a", "key_b"])
-        .select("doc_id", F.col("n").cast("int").alias("n"), F.posexplode("prefix").alias("place", "token"))
-        .withColumn("documents", same)
-        .where("documents > 1")
-        .drop("documents"),
-        "shingle-postings",
+        .select("doc_id", F.col("n").cast("int").alias("n"), "prefix")
     )
+    placed = lambda df: df.select("doc_id", "n", F.posexplode("prefix").alias("place", "token"))
+    rare = placed(sets).where(F.col("token") < _FREQUENT).withColumn("documents", F.expr("count(*) over (partition by token)"))
+    frequent = placed(sets.where(F.try_element_at("prefix", F.lit(-1)) >= _FREQUENT)).where(F.col("token") >= _FREQUENT)
+    postings = _stored(rare.where("documents > 1").drop("documents").unionAll(frequent), "shingle-postings")
 
     # Two pivots for each shingle, of the documents with the fewest rarer
     # shingles before it: those are closest to what their copies share.
@@ -218,12 +222,20 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     # What is left: pairs that share a shingle but no component.  A shingle's
     # largest component is never paired with itself.
-    grouped = _stored(
+    labelled = (
         postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
-        .withColumn("several", F.expr("min(component) over (partition by token) <> max(component) over (partition by token)"))
+        .select("doc_id", "n", "place", "token", "component")
+    )
+    several = F.expr("min(component) over (partition by token) <> max(component) over (partition by token)")
+    frequent = labelled.where(F.col("token") >= _FREQUENT)
+    split = frequent.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
+    grouped = _stored(
+        labelled.where(F.col("token") < _FREQUENT)
+        .withColumn("several", several)
         .where("several")
-        .drop("several"),
+        .drop("several")
+        .unionByName(frequent.join(split, "token")),
         "open-postings",
     )
     largest = grouped.groupBy("token", "component").count().groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("most"))
