@@ -12,12 +12,13 @@ import numpy as np
 import pytest
 from pyarrow import fs
 
-from pricewise.llm import packing, personal_data, suffix_dedup, warc
+from pricewise.llm import jaccard_join, packing, personal_data, suffix_dedup, warc
 from pricewise.llm.jaccard_join import jaccard_components
 from pricewise.llm.line_rules import judge_documents
 from pricewise.llm.phrase_index import find_test_passages
 from pricewise.llm.quality_model import score_quality
 from pricewise.llm.token_store import PerfectHash, find, read_ids, write_store
+from pricewise.llm.tokens import Encoder
 from pricewise.llm.toxicity_model import drop_toxic, score_toxicity
 from pricewise.session import run_folder
 
@@ -46,7 +47,9 @@ def _empty(spark):
     return _frame(spark, ["x"]).limit(0)
 
 
-def test_components_match_all_pairs(spark, odd_texts):
+@pytest.mark.parametrize("frequent", [jaccard_join._FREQUENT, 0])
+def test_components_match_all_pairs(spark, odd_texts, monkeypatch, frequent):
+    monkeypatch.setattr(jaccard_join, "_FREQUENT", frequent)
     texts = odd_texts + [" ".join(_text(1, 300).split()[k:]) for k in range(1, 40, 3)]
     sets = []
     for t in texts:
@@ -79,6 +82,19 @@ def test_suffix_array_and_removed_repeats(spark, odd_texts):
     assert suffix_dedup.remove_repeats(_empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encode_like_whole_texts(name):
+    """Texts of made-up odd pieces: spaces, marks, letters that change when normalised."""
+    draw = random.Random(3)
+    pieces = [" ", "  ", "\n", "\t", "a", "É", "\u0958", "e\u0301", "\u0301", "'s", "x.", "%%", "7", "ß", "İ", "Σ", "中", "\u00a0", "</w>", "Ġ", "<|endoftext|>", "😀", "word"]
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 30))) for _ in range(5000)]
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], name), remembered=3000)
+    for i in range(0, len(texts), 250):
+        part = texts[i : i + 250]
+        whole = encoder.tokenizer.encode_batch(part, add_special_tokens=False)
+        assert encoder.encode(part) == [np.array(x.ids, "<u4").tobytes() for x in whole]
+
+
 def test_token_store_round_trip(spark, odd_texts):
     from tokenizers import Tokenizer
 
