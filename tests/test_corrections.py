@@ -72,6 +72,23 @@ def test_stale_rows_change_nothing(spark):
     assert got == [(dt.date(2026, 1, 2), "Bread", 1), (dt.date(2026, 2, 5), "Milk", 1)]
 
 
+def test_store_added_between_runs_gets_its_waiting_rows(spark):
+    rows, root = _deliveries(spark), run_folder(spark, "incremental-stores")
+    stores = golden.stores(spark)
+    IncrementalWarehouse(spark, root, stores.where("supermarket_name <> 'Aveline'")).apply_batch(rows.where("batch_id = 1"), 0)
+    wh = IncrementalWarehouse(spark, root, stores)
+    assert wh.store.read("fact_prices").count() == 2
+    wh.apply_batch(rows.where("fact_id = 'F1' AND batch_id = 2"), 1)
+    wh.apply_batch(rows.where("fact_id = 'F4'"), 2)
+    got = sorted((r.date_id, r.supermarket_name, r.obs_count) for r in wh.aggregate().collect())
+    assert got == [
+        (dt.date(2026, 1, 1), "Tarnside", 1),
+        (dt.date(2026, 1, 2), "Aveline", 2),
+        (dt.date(2026, 2, 5), "Tarnside", 1),
+    ]
+    assert wh.store.read("dim_supermarket").count() == stores.count()
+
+
 def test_append_refuses_repeated_keys_and_keeps_table(spark):
     import pytest
 
