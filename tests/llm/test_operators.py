@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 from pyarrow import fs
+from pyspark.sql import Row
 
 from pricewise.llm import jaccard_join, packing, personal_data, suffix_dedup, warc
 from pricewise.llm.jaccard_join import jaccard_components
@@ -216,3 +217,20 @@ def test_personal_data_is_found_and_masked(spark):
     assert clean[0].startswith("é mail [EMAIL], call [PHONE] or [IP] not") and clean[1] is None and clean[4] == "a" * 50_000
 
 
+def test_personal_data_outside_the_rules_is_masked(spark):
+    # Invented contact details and numbers: most in the exact forms, some in looser ones, some that are nothing.
+    draw = random.Random(8)
+    digits = lambda n: "".join(draw.choice("0123456789") for _ in range(n))
+    texts = []
+    for i in range(240):
+        texts.append(f"write to {draw.choice(WORDS)}{i}@{draw.choice(WORDS)}.example.com or call +1 ({digits(3)}) {digits(3)}-{digits(4)} soon")
+        texts.append(f"part {digits(3)}-{digits(4)} of lot x{digits(11)} came on 2024-03-{10 + i % 20} 10 from {digits(17)}")
+    loose = ["call 1 (555) 010-9999 soon", "write to violet (at) harbour (dot) com soon"]
+    clean = {r.doc_id: r.text for r in personal_data.redact(_frame(spark, texts + loose)).collect()}
+    assert [clean[480], clean[481]] == ["call [PHONE] soon", "write to [EMAIL] soon"]
+    assert all(clean[i] == texts[i] for i in range(1, 480, 2) if "[CARD]" not in clean[i])
+
+
+def test_frequent_right_spans_do_not_lower_the_threshold():
+    levels = [Row(level=95, right=9900.0, n=9900), Row(level=40, right=10.0, n=60), Row(level=5, right=0.0, n=40)]
+    assert personal_data._threshold(levels, 0.98) == 0.95
