@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyarrow import fs
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from pricewise.llm import jaccard_join, packing, personal_data, suffix_dedup, warc
 from pricewise.llm.jaccard_join import jaccard_components
@@ -234,3 +235,9 @@ def test_personal_data_outside_the_rules_is_masked(spark):
 def test_frequent_right_spans_do_not_lower_the_threshold():
     levels = [Row(level=95, right=9900.0, n=9900), Row(level=40, right=10.0, n=60), Row(level=5, right=0.0, n=40)]
     assert personal_data._threshold(levels, 0.98) == 0.95
+
+
+def test_phone_numbers_may_be_spread_out(spark):
+    number = "+4" + "".join(f"    {d}" for d in "91512345")  # made up
+    found = _frame(spark, [f"call {number} now"]).select(personal_data._all(F.col("text"), personal_data.RULES).alias("base")).first().base
+    assert [(s.kind, s.value) for s in found] == [(personal_data.KINDS.index("phone"), number)]
