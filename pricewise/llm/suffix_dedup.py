@@ -3,7 +3,9 @@
 Texts are cut into overlapping segments so that equal strings of ``length``
 bytes always meet in one shard: a string belongs to the smallest hash among
 its short grams, and a segment holds all neighbouring strings with the same
-one.  Each shard sorts the suffixes of its distinct segments by induced
+one.  Equal segments of a block of documents travel once, with a packed list of
+their places that is only opened again after the shard is solved, in tasks of
+even size.  Each shard sorts the suffixes of its distinct segments by induced
 sorting, finds where neighbours in that order have ``length`` bytes in common,
 and so learns each string's earliest document.
 """
@@ -136,21 +138,33 @@ def _segments(data: np.ndarray, at: np.ndarray, length: int):
     return row[first], first - at[row[first]], last - first + length, first, least[first]
 
 
-def _repeated(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray, starts: np.ndarray, keys: np.ndarray, length: int):
-    """(document, from, to) of runs in these segments whose strings an earlier document has."""
+def _distinct(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First place of each different segment, in the order of the text, and the number of each segment among them."""
+    _, first, which = np.unique(texts.span_hashes(data, starts, starts + sizes), return_index=True, return_inverse=True)
+    by = np.argsort(first)
+    number = np.empty(len(by), np.int64)
+    number[by] = np.arange(len(by))
+    return first[by], number[which]
+
+
+def _repeated(data: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.ndarray, keys: np.ndarray, length: int):
+    """(segment, from, to, owner) of runs of strings whose earliest document, the owner, is not the segment's last.
+
+    ``low`` and ``high`` are the smallest and largest document that has the segment.
+    """
     begins = np.cumsum(sizes) - sizes
     # Segments whose deciding hash stands in one document only cannot repeat.
-    by = np.lexsort((docs, keys))
-    edge = np.flatnonzero(np.append(True, keys[by][1:] != keys[by][:-1]))
-    group = np.cumsum(np.append(0, (keys[by][1:] != keys[by][:-1]).astype(np.int64)))
-    stop = np.append(edge[1:], len(by)) - 1
-    kept = by[(docs[by][edge] != docs[by][stop])[group]]
+    by = np.argsort(keys, kind="stable")
+    changes = keys[by][1:] != keys[by][:-1]
+    edge = np.flatnonzero(np.append(True, changes))
+    group = np.cumsum(np.append(0, changes.astype(np.int64)))
+    kept = by[(np.minimum.reduceat(low[by], edge) != np.maximum.reduceat(high[by], edge))[group]]
     if not len(kept):
         return None
-    sizes, docs, starts, begins = sizes[kept], docs[kept], starts[kept], begins[kept]
+    sizes, low, high, begins = sizes[kept], low[kept], high[kept], begins[kept]
     _, first, which = np.unique(texts.span_hashes(data, begins, begins + sizes), return_index=True, return_inverse=True)
     earliest = np.full(len(first), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, which, docs)
+    np.minimum.at(earliest, which, low)
     own = sizes[first]
     places = np.cumsum(own + 1) - own - 1
     text = np.full(int((own + 1).sum()) + 1, _GAP, np.uint8)
@@ -176,15 +190,28 @@ def _repeated(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray, starts: np.
     least = np.minimum.reduceat(owner[order], heads)
     owner[order] = np.repeat(least, np.diff(np.append(heads, len(order))))
 
-    # Back to every occurrence: runs of strings with an earlier owner.
+    # Back to every segment: runs of strings with the same owner.
     strings = sizes - length + 1
     entry = np.repeat(np.arange(len(sizes)), strings)
     offset = np.arange(len(entry)) - np.repeat(np.cumsum(strings) - strings, strings)
-    late = owner[places[which[entry]] + offset] < docs[entry]
-    joined = np.append(False, late[1:] & late[:-1] & (entry[1:] == entry[:-1]))
+    owners = owner[places[which[entry]] + offset]
+    late = owners < high[entry]
+    joined = np.append(False, (owners[1:] == owners[:-1]) & (entry[1:] == entry[:-1]))
     head = np.flatnonzero(late & ~joined)
     tail = np.flatnonzero(late & ~np.append(joined[1:], False))
-    return docs[entry[head]], starts[entry[head]] + offset[head], starts[entry[tail]] + offset[tail] + length
+    by = np.argsort(kept[entry[head]], kind="stable")
+    return kept[entry[head]][by], offset[head][by], offset[tail][by] + length, owners[head][by]
+
+
+def _placed(docs: np.ndarray, starts: np.ndarray, numbers: np.ndarray, runs: np.ndarray):
+    """(document, from, to) of the runs (segment, from, to, owner) at each place of their segments in a later document."""
+    low, high = np.searchsorted(runs[0], numbers), np.searchsorted(runs[0], numbers, "right")
+    count = high - low
+    place = np.repeat(np.arange(len(numbers)), count)
+    run = np.arange(len(place)) + np.repeat(low - (np.cumsum(count) - count), count)
+    late = runs[3][run] < docs[place]
+    place, run = place[late], run[late]
+    return docs[place], starts[place] + runs[1][run], starts[place] + runs[2][run]
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -208,18 +235,28 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for batch, data, at in texts.blocks(batches, limit=(4 << 20) - 1):
             ids = batch.column(0).to_numpy()
             row, start, size, place, key = _segments(data, at, length)
-            shard = (texts.mixed(key) % np.uint64(shards)).astype(np.int64)
-            by = np.argsort(shard, kind="stable")
-            edges = np.searchsorted(shard[by], np.arange(shards + 1))
+            first, which = _distinct(data, place, size)
+            shard = (texts.mixed(key[first]) % np.uint64(shards)).astype(np.int64)
+            by, places = np.argsort(shard, kind="stable"), np.argsort(shard[which], kind="stable")
+            edges, place_edges = (np.searchsorted(x, np.arange(shards + 1)) for x in (shard[by], shard[which][places]))
+            number = np.empty(len(by), np.int64)
+            number[by] = np.arange(len(by)) - edges[shard[by]]
             rows = []
             for k in np.flatnonzero(np.diff(edges)):
-                x = by[edges[k] : edges[k + 1]]
-                # 24 bits of the deciding hash tell a shard's groups apart well enough.
-                parts = [size[x].astype(np.int32), ids[row[x]], start[x].astype(np.int32), (key[x] >> np.uint64(40)).astype(np.uint32)]
+                x, y = first[by[edges[k] : edges[k + 1]]], places[place_edges[k] : place_edges[k + 1]]
+                # 24 bits of the deciding hash tell a shard's groups apart well enough.  Numbers
+                # that mostly count up pack better as their distance from the count.
+                parts = [size[x].astype(np.int32), (key[x] >> np.uint64(40)).astype(np.uint32)]
+                parts += [ids[row[y]], start[y].astype(np.int32), (number[which[y]] - np.arange(len(y))).astype(np.int32)]
                 rows.append((int(k), pack(_joined(data, place[x], size[x]).tobytes()), *(pack(p.tobytes()) for p in parts)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)] if rows else [pa.array([], t) for t in kinds], names)
 
-    kinds, names = [pa.int64(), *[pa.binary()] * 5], ["shard", "bytes", "sizes", "docs", "starts", "keys"]
+    kinds, names = [pa.int64(), *[pa.binary()] * 6], ["shard", "bytes", "sizes", "keys", "docs", "starts", "numbers"]
+
+    def opened(docs, starts, numbers):
+        unpack = zstandard.ZstdDecompressor().decompress
+        docs, starts, numbers = (np.frombuffer(unpack(x), t) for x, t in ((docs, np.int64), (starts, np.int32), (numbers, np.int32)))
+        return docs, starts.astype(np.int64), numbers + np.arange(len(numbers))
 
     def solve(batches):
         held: dict[int, list] = {}
@@ -228,18 +265,38 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             for shard, *parts in zip(*(c.to_pylist() for c in batch.columns)):
                 held.setdefault(shard, []).append(parts)
         for shard in list(held):
-            columns = zip(*held.pop(shard))
-            data, sizes, ids, starts, keys = (
-                np.frombuffer(b"".join(map(unpack, c)), t) for c, t in zip(columns, (np.uint8, np.int32, np.int64, np.int32, np.uint32))
-            )
-            found = _repeated(data, sizes.astype(np.int64), ids, starts.astype(np.int64), keys, length)
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["doc_id", "a", "b"])
+            blocks = held.pop(shard)
+            data, sizes, keys = (np.frombuffer(b"".join(unpack(x[i]) for x in blocks), t) for i, t in enumerate((np.uint8, np.int32, np.uint32)))
+            bounds = np.cumsum([0, *(len(unpack(x[1])) // 4 for x in blocks)])
+            low, high = np.full(len(sizes), np.iinfo(np.int64).max), np.full(len(sizes), np.iinfo(np.int64).min)
+            for x, a in zip(blocks, bounds):
+                ids, _, numbers = opened(*x[3:])
+                np.minimum.at(low, a + numbers, ids)
+                np.maximum.at(high, a + numbers, ids)
+            found = _repeated(data, sizes.astype(np.int64), low, high, keys, length)
+            if found is None:
+                continue
+            cuts = np.searchsorted(found[0], bounds)
+            for x, base, a, b in zip(blocks, bounds, cuts, cuts[1:]):
+                if a < b:
+                    runs = np.stack([found[0][a:b] - base, *(f[a:b] for f in found[1:])])
+                    yield pa.RecordBatch.from_arrays([pa.array([v], pa.binary()) for v in (*x[3:], pack_runs(runs))], [*names[4:], "runs"])
+
+    def pack_runs(runs):
+        return zstandard.ZstdCompressor().compress(runs.astype(np.int64).tobytes())
+
+    def place_runs(batches):
+        for batch in batches:
+            for *places, runs in zip(*(c.to_pylist() for c in batch.columns)):
+                runs = np.frombuffer(zstandard.ZstdDecompressor().decompress(runs), np.int64).reshape(4, -1)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in _placed(*opened(*places), runs)], ["doc_id", "a", "b"])
 
     runs = (
-        known.mapInArrow(cut, "shard long, bytes binary, sizes binary, docs binary, starts binary, keys binary")
+        known.mapInArrow(cut, "shard long, bytes binary, sizes binary, keys binary, docs binary, starts binary, numbers binary")
         .repartition(shards, "shard")
-        .mapInArrow(solve, "doc_id long, a long, b long")
+        .mapInArrow(solve, "docs binary, starts binary, numbers binary, runs binary")
+        .repartition(shards, "docs", "starts")
+        .mapInArrow(place_runs, "doc_id long, a long, b long")
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.collect_list(F.struct("a", "b")).alias("_runs"))
     )

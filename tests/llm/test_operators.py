@@ -241,3 +241,21 @@ def test_phone_numbers_may_be_spread_out(spark):
     number = "+4" + "".join(f"    {d}" for d in "91512345")  # made up
     found = _frame(spark, [f"call {number} now"]).select(personal_data._all(F.col("text"), personal_data.RULES).alias("base")).first().base
     assert [(s.kind, s.value) for s in found] == [(personal_data.KINDS.index("phone"), number)]
+
+
+def test_a_passage_of_many_documents_travels_once_per_block(spark):
+    passage = _text(5, 60)
+    texts = [f"{_text(100 + i, 12)} {passage} {_text(900 + i, 12)}" for i in range(200)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    at = np.cumsum([0, *map(len, texts)])
+    _, _, size, place, _ = suffix_dedup._segments(data, at, 50)
+    first, which = suffix_dedup._distinct(data, place, size)
+    pieces = [data[a : a + n].tobytes() for a, n in zip(place, size)]
+    assert [pieces[i] for i in first] == list(dict.fromkeys(pieces)) and [pieces[i] for i in first[which]] == pieces
+    seen, expected = set(), {}
+    for i, t in enumerate(texts):
+        windows = [t[p : p + 50] for p in range(len(t) - 49)]
+        gone = {q for p, w in enumerate(windows) if w in seen for q in range(p, p + 50)}
+        seen.update(windows)
+        expected[i] = "".join(c for p, c in enumerate(t) if p not in gone)
+    assert {r.doc_id: bytes(r.kept).decode() for r in suffix_dedup.remove_repeats(_frame(spark, texts)).collect()} == expected
