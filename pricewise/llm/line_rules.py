@@ -79,16 +79,19 @@ def _measure(batch: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> pa.Reco
 def judge_documents(
     docs: DataFrame,
     host: str = "source",
-    most_documents: int = 50,
+    most_documents: int = 5,
+    most_documents_percent: int = 5,
     least_left_percent: int = 20,
     least_words: int = 50,
     most_repeated_percent: int = 50,
 ) -> DataFrame:
     """Measure every document and decide which to keep.
 
-    A line (its lower-cased words) that stands in more than ``most_documents``
-    different texts of one host is boilerplate; exact copies of a text count
-    once.  A document of whose words less than ``least_left_percent`` percent
+    A line (its lower-cased words) that stands in more than
+    ``most_documents_percent`` percent of a host's different texts is
+    boilerplate, so a host's size does not matter; exact copies of a text count
+    once, and texts without words do not.  In small hosts a line may always
+    stand in ``most_documents`` texts.  A document of whose words less than ``least_left_percent`` percent
     stand in other lines is depleted and rejected, as is one with fewer than
     ``least_words`` words or with more than ``most_repeated_percent`` percent
     of its words in three-word runs that it repeats.
@@ -112,12 +115,16 @@ def judge_documents(
         ).withColumn("row", F.monotonically_increasing_id()),
         "document-lines",
     )
+    # Many hosts or one: each has one row here.
+    sizes = measured.where(F.size("lines") > 0).select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("texts"))
     common = (
         measured.select("host", "content", F.explode(F.array_distinct("lines")).alias("line"))
         .distinct()
         .groupBy("host", "line")
         .count()
         .where(F.col("count") > most_documents)
+        .join(sizes, "host")
+        .where(100 * F.col("count") > most_documents_percent * F.col("texts"))
         .select("host", "line")
     )
     boilerplate = (

@@ -259,3 +259,11 @@ def test_a_passage_of_many_documents_travels_once_per_block(spark):
         seen.update(windows)
         expected[i] = "".join(c for p, c in enumerate(t) if p not in gone)
     assert {r.doc_id: bytes(r.kept).decode() for r in suffix_dedup.remove_repeats(_frame(spark, texts)).collect()} == expected
+
+
+@pytest.mark.parametrize("size", [200, 2000])
+def test_line_limit_grows_with_the_host(spark, size):
+    rare, frequent = _text(1, 60), _text(2, 60)
+    first = lambda i: rare if i % 100 < 3 else frequent if i % 100 < 13 else _text(i, 60)
+    got = judge_documents(_frame(spark, [f"{first(i)}\nend{i}" for i in range(size)])).collect()
+    assert {r.doc_id for r in got if not r.kept} == {i for i in range(size) if 3 <= i % 100 < 13}
