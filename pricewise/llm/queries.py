@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.llm.bpe_codec import round_trips
 from pricewise.llm.jaccard_join import jaccard_components
 from pricewise.llm.line_rules import judge_documents
 from pricewise.llm.packing import pack_documents
@@ -90,3 +91,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without 50-byte strings of earlier ones."""
     return remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def encoded_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids and of the text that they decode to."""
+    found = round_trips(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return found.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
