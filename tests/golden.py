@@ -13,32 +13,34 @@ from pyspark.sql import functions as F
 
 # (fact_id, raw_date, supermarket, product_name, price_gbp) in load order.
 GOLDEN_LINES = [
-    ("F000000", "2026-01-01", "Tarnside", "Product_002", "2.00"),
-    ("F000001", "2026-01-01", "Tarnside", "Product_001", "1.00"),
-    ("F000002", "2026-01-01", "Tarnside", "Product_001", "1.01"),
-    ("F000003", "2026-01-01", "Tarnside", "Product_001", "1.01"),
-    ("F000004", "2026-01-01", "Aveline", "Product_001", "9.99"),
-    ("F000005", "2026-01-02", " arden ", " Product_002 ", "2.50"),
-    ("F000006", "2026-01-02", "Lorne", "Product_001", "3.00"),
-    ("F000007", "2026-01-02", "Marrow & Co", "Product_003", "500.00"),
-    ("F000008", None, "Tarnside", "Product_001", "1.50"),
+    ("F000000", "2026-01-01", "Brook Lane", "Product_002", "2.00"),
+    ("F000001", "2026-01-01", "Brook Lane", "Product_001", "1.00"),
+    ("F000002", "2026-01-01", "Brook Lane", "Product_001", "1.01"),
+    ("F000003", "2026-01-01", "Brook Lane", "Product_001", "1.01"),
+    ("F000004", "2026-01-01", "Cheapside", "Product_001", "9.99"),
+    ("F000005", "2026-01-02", " number nine ", " Product_002 ", "2.50"),
+    ("F000006", "2026-01-02", "Pop-up Stall", "Product_001", "3.00"),
+    ("F000007", "2026-01-02", "Yew Tree Foods", "Product_003", "500.00"),
+    ("F000008", None, "Brook Lane", "Product_001", "1.50"),
     ("F000009", "2026-01-02", None, "Product_001", "1.50"),
-    ("F000010", "2026-01-02", "Tarnside", None, "1.50"),
-    ("F000011", "2026-01-02", "Tarnside", "Product_001", None),
-    ("F000012", "2026-01-03", "Sedgeley", "Product_001", "0.00"),
-    ("F000013", "2026-01-03", "Sedgeley", "Product_002", "-1.00"),
-    ("F000014", "2026-01-03", "Sedgeley", "Product_002", "2.205"),
-    ("F000004", "2026-01-01", "Aveline", "Product_001", "0.90"),
-    ("F000000", "2026-01-01", "Tarnside", "Product_002", "2.00"),
+    ("F000010", "2026-01-02", "Brook Lane", None, "1.50"),
+    ("F000011", "2026-01-02", "Brook Lane", "Product_001", None),
+    ("F000012", "2026-01-03", "Kiosk 14", "Product_001", "0.00"),
+    ("F000013", "2026-01-03", "Kiosk 14", "Product_002", "-1.00"),
+    ("F000014", "2026-01-03", "Kiosk 14", "Product_002", "2.205"),
+    ("F000004", "2026-01-01", "Cheapside", "Product_001", "0.90"),
+    ("F000000", "2026-01-01", "Brook Lane", "Product_002", "2.00"),
 ]
 
-# Five stores, made up for the tests: id, name, town, store type.
+# What the tests need of stores: several of each type, a name with small and capital letters
+# for matches that ignore case, and one that nobody has observed.
 GOLDEN_STORES = [
-    ("TA1", "Tarnside", "Easthaven", "Superstore"),
-    ("AR1", "ARDEN", "Millbrook", "Superstore"),
-    ("AV1", "Aveline", "Cold Ashby", "Discount"),
-    ("MA1", "Marrow & Co", "Fenwick", "Superstore"),
-    ("SE1", "Sedgeley", "Port Lyle", "Superstore"),
+    ("K14", "Kiosk 14", "Station Hall", "Convenience"),
+    ("C02", "Cheapside", "Old Market", "Discount"),
+    ("Y31", "Yew Tree Foods", "Ring Road", "Superstore"),
+    ("N09", "Number Nine", "Harbour", "Convenience"),
+    ("B07", "Brook Lane", "Mill End", "Superstore"),
+    ("Q55", "Quiet Corner", "Upper Field", "Discount"),
 ]
 
 

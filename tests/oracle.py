@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-INPUT_TABLES = ["price_obs", "partner_obs", "partner_lines", "feed_lines", "product_catalog", "supermarkets", "demo_tally"]
+INPUT_TABLES = ["price_obs", "partner_obs", "partner_lines", "feed_lines", "product_catalog", "supermarkets", "demo_tally", "lineitem", "orders", "part"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -96,27 +96,27 @@ def _write_made_up_tables(spark, folder: str) -> None:
     from tests import golden
 
     lines = [
-        ("F000001", "2026-01-01", "Tarnside", "Milk", "1.00"),
-        ("F000002", "2026-01-01", "Tarnside", "Milk", "1.10"),
-        ("F000003", "2026-01-01", "Aveline", "Bread", "0.90"),
-        ("F000004", "2026-01-02", "Aveline", "Bread", "0.95"),
-        ("F000005", "2026-01-02", "ARDEN", "Eggs", "2.00"),
-        ("F000006", "2026-01-02", "ARDEN", "Eggs", None),
-        ("F000007", "2026-01-03", "Tarnside", "Tea", "0.00"),
-        ("F000008", "2026-01-03", "Tarnside", "Tea", "250.00"),
-        ("F000009", "2026-01-03", "Marrow & Co", "Tea", "1.75"),
-        ("F000010", "2026-01-03", "Marrow & Co", "Milk", "1.05"),
-        ("F000003", "2026-01-01", "Aveline", "Bread", "0.85"),
-        ("F000001", "2026-01-01", "Tarnside", "Milk", "1.00"),
+        ("F000001", "2026-01-01", "Brook Lane", "Milk", "1.00"),
+        ("F000002", "2026-01-01", "Brook Lane", "Milk", "1.10"),
+        ("F000003", "2026-01-01", "Cheapside", "Bread", "0.90"),
+        ("F000004", "2026-01-02", "Cheapside", "Bread", "0.95"),
+        ("F000005", "2026-01-02", "Number Nine", "Eggs", "2.00"),
+        ("F000006", "2026-01-02", "Number Nine", "Eggs", None),
+        ("F000007", "2026-01-03", "Brook Lane", "Tea", "0.00"),
+        ("F000008", "2026-01-03", "Brook Lane", "Tea", "250.00"),
+        ("F000009", "2026-01-03", "Yew Tree Foods", "Tea", "1.75"),
+        ("F000010", "2026-01-03", "Yew Tree Foods", "Milk", "1.05"),
+        ("F000003", "2026-01-01", "Cheapside", "Bread", "0.85"),
+        ("F000001", "2026-01-01", "Brook Lane", "Milk", "1.00"),
     ]
     golden.delivered(spark, lines).write.parquet(f"{folder}/price_obs.parquet")
     golden.delivered(spark, lines).limit(0).write.parquet(f"{folder}/partner_obs.parquet")
     golden.stores(spark).write.parquet(f"{folder}/supermarkets.parquet")
     feed = [
         ("in/a.csv", 1, "product_name,price_gbp,fact_id,raw_date,supermarket"),
-        ("in/a.csv", 2, "Milk,1.20,F000002,2026-01-04,Tarnside"),
-        ("in/a.csv", 3, "Bread,abc,F000011,2026-01-04,Aveline"),
-        ("in/a.csv", 4, '"Jam, strawberry",2.40,F000012,2026-01-04,Sedgeley'),
+        ("in/a.csv", 2, "Milk,1.20,F000002,2026-01-04,Brook Lane"),
+        ("in/a.csv", 3, "Bread,abc,F000011,2026-01-04,Cheapside"),
+        ("in/a.csv", 4, '"Jam, strawberry",2.40,F000012,2026-01-04,Kiosk 14'),
         ("in/a.csv", 5, "Tea,1.80,F000013,2026-01-05"),
     ]
     delivered = spark.createDataFrame(feed, "file_name string, line_no long, line string")

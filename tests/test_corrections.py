@@ -16,14 +16,14 @@ from tests import golden
 # Made-up deliveries: batch 1 loads three observations; batch 2 moves F1 to
 # another month, sets F2's price to 0 (which cleaning rejects) and adds F4.
 FIRST = [
-    ("F1", "2026-01-01", "Tarnside", "Milk", "1.00"),
-    ("F2", "2026-01-01", "Tarnside", "Milk", "2.00"),
-    ("F3", "2026-01-02", "Aveline", "Bread", "1.50"),
+    ("F1", "2026-01-01", "Brook Lane", "Milk", "1.00"),
+    ("F2", "2026-01-01", "Brook Lane", "Milk", "2.00"),
+    ("F3", "2026-01-02", "Cheapside", "Bread", "1.50"),
 ]
 SECOND = [
-    ("F1", "2026-02-05", "Tarnside", "Milk", "1.20"),
-    ("F2", "2026-01-01", "Tarnside", "Milk", "0.00"),
-    ("F4", "2026-01-02", " aveline ", "Bread", "2.50"),
+    ("F1", "2026-02-05", "Brook Lane", "Milk", "1.20"),
+    ("F2", "2026-01-01", "Brook Lane", "Milk", "0.00"),
+    ("F4", "2026-01-02", " cheapside ", "Bread", "2.50"),
 ]
 
 
@@ -50,13 +50,13 @@ def test_incremental_refreshes_both_days_and_drops_rejected(spark):
     wh = IncrementalWarehouse(spark, run_folder(spark, "incremental-small"), golden.stores(spark))
     wh.apply_batch(rows.filter("batch_id = 1"), 0)
     first = sorted((r.date_id, r.supermarket_name, r.obs_count) for r in wh.aggregate().collect())
-    assert first == [(dt.date(2026, 1, 1), "Tarnside", 2), (dt.date(2026, 1, 2), "Aveline", 1)]
+    assert first == [(dt.date(2026, 1, 1), "Brook Lane", 2), (dt.date(2026, 1, 2), "Cheapside", 1)]
     wh.apply_batch(rows.filter("batch_id = 2"), 1)
     wh.apply_batch(rows.filter("batch_id = 2"), 1)
     got = sorted(tuple(r) for r in wh.aggregate().collect())
     assert got == [
-        (dt.date(2026, 1, 2), "Aveline", "Bread", Decimal("2.000000"), 2),
-        (dt.date(2026, 2, 5), "Tarnside", "Milk", Decimal("1.200000"), 1),
+        (dt.date(2026, 1, 2), "Cheapside", "Bread", Decimal("2.000000"), 2),
+        (dt.date(2026, 2, 5), "Brook Lane", "Milk", Decimal("1.200000"), 1),
     ]
     facts = {r.fact_id: r.date_id for r in wh.store.read("fact_prices").collect()}
     assert facts == {"F1": dt.date(2026, 2, 5), "F3": dt.date(2026, 1, 2), "F4": dt.date(2026, 1, 2)}
@@ -75,16 +75,16 @@ def test_stale_rows_change_nothing(spark):
 def test_store_added_between_runs_gets_its_waiting_rows(spark):
     rows, root = _deliveries(spark), run_folder(spark, "incremental-stores")
     stores = golden.stores(spark)
-    IncrementalWarehouse(spark, root, stores.where("supermarket_name <> 'Aveline'")).apply_batch(rows.where("batch_id = 1"), 0)
+    IncrementalWarehouse(spark, root, stores.where("supermarket_name <> 'Cheapside'")).apply_batch(rows.where("batch_id = 1"), 0)
     wh = IncrementalWarehouse(spark, root, stores)
     assert wh.store.read("fact_prices").count() == 2
     wh.apply_batch(rows.where("fact_id = 'F1' AND batch_id = 2"), 1)
     wh.apply_batch(rows.where("fact_id = 'F4'"), 2)
     got = sorted((r.date_id, r.supermarket_name, r.obs_count) for r in wh.aggregate().collect())
     assert got == [
-        (dt.date(2026, 1, 1), "Tarnside", 1),
-        (dt.date(2026, 1, 2), "Aveline", 2),
-        (dt.date(2026, 2, 5), "Tarnside", 1),
+        (dt.date(2026, 1, 1), "Brook Lane", 1),
+        (dt.date(2026, 1, 2), "Cheapside", 2),
+        (dt.date(2026, 2, 5), "Brook Lane", 1),
     ]
     assert wh.store.read("dim_supermarket").count() == stores.count()
 

@@ -34,7 +34,7 @@ def test_empty_input(spark):
 
 
 def test_one_row(spark):
-    one = _obs(spark, [("F1", dt.date(2026, 1, 1), "Tarnside", "Milk", Decimal("2.00"))])
+    one = _obs(spark, [("F1", dt.date(2026, 1, 1), "Brook Lane", "Milk", Decimal("2.00"))])
     assert quality.price_stats(one, population=True).first().std_price == 0.0
     assert quality.price_stats(one, population=False).first().std_price is None
     assert cleaning.transform_clean(one).count() == 1
@@ -46,7 +46,7 @@ def test_one_row(spark):
 def _prices(spark, values):
     return _obs(
         spark,
-        [(f"F{i:06d}", dt.date(2026, 1, 1), "Tarnside", "Milk", Decimal(v)) for i, v in enumerate(values)],
+        [(f"F{i:06d}", dt.date(2026, 1, 1), "Brook Lane", "Milk", Decimal(v)) for i, v in enumerate(values)],
     )
 
 
@@ -90,19 +90,19 @@ def test_weekday_names(spark):
 
 def test_clean_view_keeps_blank_names_and_tabs(spark):
     rows = [
-        ("F1", dt.date(2026, 1, 1), "  Tarnside ", "   ", Decimal("1.00")),
-        ("F2", dt.date(2026, 1, 1), "\tTarnside", " Milk\t ", Decimal("1.00")),
-        ("F3", dt.date(2026, 1, 1), "Tarnside", "Milk", Decimal("0.00")),
+        ("F1", dt.date(2026, 1, 1), "  Brook Lane ", "   ", Decimal("1.00")),
+        ("F2", dt.date(2026, 1, 1), "\tBrook Lane", " Milk\t ", Decimal("1.00")),
+        ("F3", dt.date(2026, 1, 1), "Brook Lane", "Milk", Decimal("0.00")),
     ]
     got = sorted((r.fact_id, r.supermarket, r.product_name) for r in cleaning.clean_view(_obs(spark, rows)).collect())
-    assert got == [("F1", "Tarnside", ""), ("F2", "\tTarnside", "Milk\t")]
+    assert got == [("F1", "Brook Lane", ""), ("F2", "\tBrook Lane", "Milk\t")]
 
 
 def test_staging_latest_row_wins_whole(spark):
     raw = golden.delivered(
         spark,
         [
-            ("F1", "2026-01-01", "Tarnside", "Milk", "1.00"),
+            ("F1", "2026-01-01", "Brook Lane", "Milk", "1.00"),
             ("F1", "2026-01-05", None, "Milk", None),
         ],
     )
@@ -111,7 +111,7 @@ def test_staging_latest_row_wins_whole(spark):
 
 
 def test_price_rounding_on_entry(spark):
-    raw = golden.delivered(spark, [("F1", "2026-01-01", "Tarnside", "Milk", "0.004")])
+    raw = golden.delivered(spark, [("F1", "2026-01-01", "Brook Lane", "Milk", "0.004")])
     assert raw.first().price_gbp == Decimal("0.00")
     assert cleaning.clean_view(staging.staging_rows(raw)).count() == 0
 

@@ -21,7 +21,7 @@ DAY = dt.date(2026, 1, 1)
 
 def _observations(spark, prices, names=None):
     names = names or ["Oats"] * len(prices)
-    return spark.createDataFrame([(f"F{i}", DAY, "Tarnside", n, Decimal(p)) for i, (n, p) in enumerate(zip(names, prices))], OBS)
+    return spark.createDataFrame([(f"F{i}", DAY, "Brook Lane", n, Decimal(p)) for i, (n, p) in enumerate(zip(names, prices))], OBS)
 
 
 def test_a_price_on_the_fence_is_kept(spark):
@@ -62,10 +62,10 @@ def test_long_and_quoted_csv_lines(spark):
     name = "a" * 50_000
     lines = [
         ("f", 1, f"{extra},fact_id,raw_date,supermarket,product_name,price_gbp"),
-        ("f", 2, f'{extra},F1,2026-01-01,Tarnside,"{name}",1.00'),
+        ("f", 2, f'{extra},F1,2026-01-01,Brook Lane,"{name}",1.00'),
         ("f", 3, f'{extra},F2,2026-01-01,Tar"nside,6" pipe,1.00'),
-        ("f", 4, f'{extra},F3,2026-01-01,Tarnside,"{chr(34) * 20_000}",1.00'),
-        ("f", 5, f"{extra},F4,2026-01-01,Tarnside,1.00"),
+        ("f", 4, f'{extra},F3,2026-01-01,Brook Lane,"{chr(34) * 20_000}",1.00'),
+        ("f", 5, f"{extra},F4,2026-01-01,Brook Lane,1.00"),
     ]
     parsed = {r.line_no: r for r in feed.parse_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string")).collect()}
     assert parsed[2].product_name == name and parsed[2].reason is None

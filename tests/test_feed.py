@@ -74,20 +74,20 @@ def _lines_df(spark, lines):
 # and prices, a blank line, and a file listed twice.
 HANDMADE = [
     ("a.csv", 1, "﻿price_gbp,fact_id,supermarket,raw_date,product_name\r"),
-    ("a.csv", 2, '2.505,F1,Tarnside,2026-01-01," Milk, whole "\r'),
+    ("a.csv", 2, '2.505,F1,Brook Lane,2026-01-01," Milk, whole "\r'),
     ("a.csv", 3, "NA,F2,NULL,2026-01-02,Bread\r"),
-    ("a.csv", 4, "1.00,F3,Tarnside,31/10/2025,Eggs\r"),
+    ("a.csv", 4, "1.00,F3,Brook Lane,31/10/2025,Eggs\r"),
     ("a.csv", 5, "\r"),
-    ("a.csv", 6, "£2.50,F4,Tarnside,2026-01-01,Tea\r"),
-    ("a.csv", 7, "1.00,F5,Tarnside\r"),
-    ("a.csv", 8, "2,50,F6,Tarnside,2026-01-01,Jam"),
+    ("a.csv", 6, "£2.50,F4,Brook Lane,2026-01-01,Tea\r"),
+    ("a.csv", 7, "1.00,F5,Brook Lane\r"),
+    ("a.csv", 8, "2,50,F6,Brook Lane,2026-01-01,Jam"),
     ("b.csv", 1, "fact_id,raw_date,supermarket,product_name,price_gbp"),
-    ("b.csv", 2, ",2026-01-01,Tarnside,Milk,1.00"),
-    ("b.csv", 3, "F1,2026-02-30,Tarnside,Milk,1.00"),
+    ("b.csv", 2, ",2026-01-01,Brook Lane,Milk,1.00"),
+    ("b.csv", 3, "F1,2026-02-30,Brook Lane,Milk,1.00"),
     ("b.csv", 4, "F1,2026-01-03,  tarnside ,Milk,-0.004"),
     ("b.csv", 1, "fact_id,raw_date,supermarket,product_name,price_gbp"),
-    ("b.csv", 2, ",2026-01-01,Tarnside,Milk,1.00"),
-    ("b.csv", 3, "F1,2026-02-30,Tarnside,Milk,1.00"),
+    ("b.csv", 2, ",2026-01-01,Brook Lane,Milk,1.00"),
+    ("b.csv", 3, "F1,2026-02-30,Brook Lane,Milk,1.00"),
     ("b.csv", 4, "F1,2026-01-03,  tarnside ,Milk,-0.004"),
 ]
 
@@ -108,7 +108,7 @@ def test_handmade_lines(spark):
     assert good == exp_good
     assert set(bad) == set(exp_bad)
     assert all(bad.values())
-    assert good[("a.csv", 2)] == ("F1", dt.date(2026, 1, 1), "Tarnside", " Milk, whole ", Decimal("2.51"))
+    assert good[("a.csv", 2)] == ("F1", dt.date(2026, 1, 1), "Brook Lane", " Milk, whole ", Decimal("2.51"))
     assert good[("a.csv", 3)][2] is None and good[("a.csv", 3)][4] is None
 
 
@@ -138,8 +138,8 @@ def test_last_line_wins_and_reload_changes_nothing(spark):
 
 def test_csv_export_keeps_text(spark):
     rows = [
-        ("F1", dt.date(2026, 1, 1), "  Tarnside ", '\tMilk, "whole"  ', Decimal("1.50")),
-        ("F2", dt.date(2026, 1, 2), "Aveline", "Crème", Decimal("0.10")),
+        ("F1", dt.date(2026, 1, 1), "  Brook Lane ", '\tMilk, "whole"  ', Decimal("1.50")),
+        ("F2", dt.date(2026, 1, 2), "Cheapside", "Crème", Decimal("0.10")),
     ]
     df = spark.createDataFrame(rows, OBS_SCHEMA)
     path = f"{run_folder(spark, 'csv-export')}/out"
@@ -152,7 +152,7 @@ def test_csv_export_keeps_text(spark):
 def test_typed_read_fails_on_malformed_values(spark, bad):
     path = f"{run_folder(spark, 'csv-bad')}/in"
     spark.createDataFrame(
-        [("F1", bad if "-" in bad else "2026-01-01", "Tarnside", "Milk", bad if "-" not in bad else "1.00")],
+        [("F1", bad if "-" in bad else "2026-01-01", "Brook Lane", "Milk", bad if "-" not in bad else "1.00")],
         "fact_id string, raw_date string, supermarket string, product_name string, price_gbp string",
     ).write.option("header", "true").csv(path)
     with pytest.raises(Exception):

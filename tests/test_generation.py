@@ -13,7 +13,7 @@ def test_generated_prices_follow_the_laws(spark):
     days, products = 7, 13
     rows = generate.generate_raw_prices(spark, stores, "2026-01-01", days, products, seed=5)
     pdf = rows.toPandas()
-    cells = days * 5 * products
+    cells = days * len(golden.GOLDEN_STORES) * products
     assert cells <= len(pdf) <= 3 * cells
     assert pdf.groupby(["raw_date", "supermarket", "product_name"]).size().between(1, 3).all()
     assert len(pdf.groupby(["raw_date", "supermarket", "product_name"])) == cells
@@ -21,8 +21,7 @@ def test_generated_prices_follow_the_laws(spark):
     assert ids == list(range(len(pdf)))
     assert pdf.price_gbp.min() >= 0.5 and pdf.price_gbp.max() <= 50
     # Ids increase in day, store (by id), product, observation order.
-    store_rank = {"AR1": 0, "AV1": 1, "MA1": 2, "SE1": 3, "TA1": 4}
-    name_rank = {n: store_rank[i] for i, n, _, _ in golden.GOLDEN_STORES}
+    name_rank = {name: rank for rank, (_, name, *_) in enumerate(sorted(golden.GOLDEN_STORES))}
     ordered = pdf.assign(_s=pdf.supermarket.map(name_rank), _n=pdf.fact_id.str[1:].astype(int))
     ordered = ordered.sort_values("_n")
     keys = list(zip(ordered.raw_date, ordered._s, ordered.product_name))
@@ -38,8 +37,8 @@ def test_generation_does_not_depend_on_partitioning(spark):
 
 def test_grid_has_every_cell_once(spark):
     grid = generate.observation_grid(spark, golden.stores(spark), "2026-01-01", 3, 1001)
-    assert grid.count() == 3 * 5 * 1001
-    assert grid.select("raw_date", "supermarket", "product_name").distinct().count() == 3 * 5 * 1001
+    assert grid.count() == 3 * len(golden.GOLDEN_STORES) * 1001
+    assert grid.select("raw_date", "supermarket", "product_name").distinct().count() == 3 * len(golden.GOLDEN_STORES) * 1001
     assert grid.filter(F.col("product_name") == "Product_1000").count() == 15
 
 

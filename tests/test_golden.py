@@ -57,14 +57,14 @@ def test_sql_path_tables(spark, raw):
     got = sorted(tuple(r) for r in result.agg_daily_prices.collect())
     d1, d2, d3 = dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 1, 3)
     assert got == [
-        (d1, "Aveline", "Product_001", Decimal("0.900000"), 1),
-        (d1, "Tarnside", "Product_001", Decimal("1.006667"), 3),
-        (d1, "Tarnside", "Product_002", Decimal("2.000000"), 1),
-        (d2, "ARDEN", "Product_002", Decimal("2.500000"), 1),
-        (d2, "Marrow & Co", "Product_003", Decimal("500.000000"), 1),
-        (d3, "Sedgeley", "Product_002", Decimal("2.210000"), 1),
+        (d1, "Brook Lane", "Product_001", Decimal("1.006667"), 3),
+        (d1, "Brook Lane", "Product_002", Decimal("2.000000"), 1),
+        (d1, "Cheapside", "Product_001", Decimal("0.900000"), 1),
+        (d2, "Number Nine", "Product_002", Decimal("2.500000"), 1),
+        (d2, "Yew Tree Foods", "Product_003", Decimal("500.000000"), 1),
+        (d3, "Kiosk 14", "Product_002", Decimal("2.210000"), 1),
     ]
-    assert [r.supermarket for r in result.rejected.collect()] == ["Lorne"]
+    assert [r.supermarket for r in result.rejected.collect()] == ["Pop-up Stall"]
 
 
 def test_sql_path_rerun_is_idempotent(spark, raw):
