@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.jobs.inputs import FACTS_CTE, fact_rows
-from pricewise.operators import analytics
+from pricewise.operators import analytics, history, pack_sizes
+from pricewise.session import run_folder
 from pricewise.sources import tables
+from pricewise.sources.store import TableStore
 
 
 def overall_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,3 +400,73 @@ WHERE 100 * u.price <= 80 * u.usual_price AND a.date_id BETWEEN u.date_id + 1 AN
 GROUP BY ALL
 """
 )
+
+
+def restated_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean prices per store as published two days later and as corrected since."""
+    return history.restated_daily_prices(tables.price_obs(spark, data_dir), tables.supermarkets(spark, data_dir))
+
+
+_MEAN_SQL = """CAST(((2 * CAST(sum(price_gbp) * 100 AS HUGEINT) * 10000 + count(*)) // (2 * count(*)))
+            / 1000000.0 AS DECIMAL(14,6))"""
+
+# The state at each publication is looked up anew among all rows delivered before it.
+RESTATED_DAILY_PRICES_SQL = (
+    "WITH "
+    + FACTS_CTE
+    + f""",
+days AS (SELECT DISTINCT raw_date AS day FROM price_obs WHERE raw_date IS NOT NULL),
+known AS (
+    SELECT day, o.*, row_number() OVER (PARTITION BY day, fact_id ORDER BY ingest_seq DESC) AS rn
+    FROM days JOIN price_obs o ON o.loaded_at < day + INTERVAL 2 DAY
+), first AS (
+    SELECT day AS date_id, supermarket_name, {_MEAN_SQL} AS first_avg, count(*) AS first_count
+    FROM known JOIN supermarkets s ON upper(trim(supermarket, ' ')) = upper(s.supermarket_name)
+    WHERE rn = 1 AND raw_date = day AND product_name IS NOT NULL AND price_gbp > 0
+    GROUP BY day, supermarket_name
+), final AS (
+    SELECT date_id, supermarket_name, {_MEAN_SQL} AS final_avg, count(*) AS final_count
+    FROM facts GROUP BY date_id, supermarket_name
+)
+SELECT date_id, supermarket_name, first_avg, coalesce(first_count, 0) AS first_count, final_avg,
+       coalesce(final_count, 0) AS final_count, final_avg - first_avg AS revision
+FROM first FULL JOIN final USING (date_id, supermarket_name)
+"""
+)
+
+
+def unit_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue products by price per kilogram, litre or item within their category.
+
+    Products whose pack size can't be read are written to the table
+    ``unreadable_pack_sizes``.
+    """
+    sized = pack_sizes.with_pack_content(tables.product_catalog(spark, data_dir))
+    store = TableStore(spark, run_folder(spark, "unit-prices"))
+    store.write("unreadable_pack_sizes", sized.where("content IS NULL").select("product_name", "pack_size"))
+    return pack_sizes.unit_price_ranking(fact_rows(spark, data_dir), sized)
+
+
+UNIT_PRICE_RANKING_SQL = (
+    "WITH "
+    + FACTS_CTE
+    + """,
+read AS (
+    SELECT *, regexp_extract(lower(replace(pack_size, ' ', '')),
+                             '^(?:([0-9]+)x)?([0-9]*[.]?[0-9]*)(g|kg|ml|l|pints|pk)$', ['times', 'number', 'unit']) AS p
+    FROM product_catalog
+), sized AS (
+    SELECT product_name, category,
+           CASE WHEN p.unit IN ('g', 'kg') THEN 'kg' WHEN p.unit = 'pk' THEN 'item' ELSE 'litre' END AS measure,
+           coalesce(TRY_CAST(p.times AS DOUBLE), 1) * TRY_CAST(p.number AS DOUBLE)
+               * CASE p.unit WHEN 'g' THEN 0.001 WHEN 'ml' THEN 0.001 WHEN 'pints' THEN 0.56826125 ELSE 1 END AS quantity
+    FROM read WHERE p.unit <> ''
+), priced AS (
+    SELECT s.product_name, category, measure, quantity,
+           CAST(round(median(CAST(price_gbp AS DOUBLE)) / quantity + 1e-9, 4) AS DECIMAL(14, 4)) AS unit_price
+    FROM sized s JOIN facts f ON f.product_name = s.product_name
+    WHERE quantity > 0 GROUP BY s.product_name, category, measure, quantity
+)
+SELECT *, CAST(rank() OVER (PARTITION BY category, measure ORDER BY unit_price) AS INTEGER) AS value_rank FROM priced
+"""
+)

@@ -15,6 +15,7 @@ from pricewise.jobs.inputs import (
 )
 from pricewise.operators import cleaning, dimensions, facts, quality, staging
 from pricewise.plans import sql_path
+from pricewise.plans.backfill import add_stores
 from pricewise.plans.fact_upsert import apply_fact_batches
 from pricewise.session import run_folder
 from pricewise.sources import tables
@@ -311,3 +312,16 @@ SELECT fact_id, raw_date, supermarket, product_name, price_gbp
 FROM price_obs
 WHERE (SELECT b FROM fail) IS NULL OR batch_id < (SELECT b FROM fail)
 """
+
+
+def store_backfill(spark: SparkSession, data_dir: str, first_type: str = "Superstore") -> DataFrame:
+    """Facts that a warehouse of superstores gains when the whole store list arrives."""
+    stores = tables.supermarkets(spark, data_dir)
+    first = stores.where(F.col("store_type") == first_type)
+    built = sql_path.build_sql_path(spark, tables.price_obs(spark, data_dir), first, run_folder(spark, "backfill"))
+    return add_stores(built.store, stores)
+
+
+STORE_BACKFILL_SQL = FACT_PRICES_SQL + """JOIN supermarkets s ON s.supermarket_id = f.supermarket_id
+WHERE s.store_type IS DISTINCT FROM 'Superstore'
+"""

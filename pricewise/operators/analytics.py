@@ -364,9 +364,11 @@ def promotion_days(facts: DataFrame) -> DataFrame:
     days at least.  A promotion costs at most 80% of it, and within the next
     7 days a price between 90% and 110% of the same usual price returns.
     """
-    daily = facts.groupBy("supermarket_name", "product_name", "date_id").agg(
-        F.avg("price_gbp").cast("decimal(10,2)").alias("price")
-    )
+    # Rounded half up once, from whole pence.
+    pence = F.sum((_price() * 100).cast("long")).alias("pence")
+    daily = facts.groupBy("supermarket_name", "product_name", "date_id").agg(pence, F.count("*").alias("n"))
+    price = (F.expr("(2 * pence + n) div (2 * n)").cast("decimal(10,0)") / 100).cast("decimal(10,2)")
+    daily = daily.select("supermarket_name", "product_name", "date_id", price.alias("price"))
     by_day = Window.partitionBy("supermarket_name", "product_name").orderBy(F.unix_date("date_id"))
     before = F.sort_array(F.collect_list("price").over(by_day.rangeBetween(-14, -1)))
     after = F.collect_list(F.struct("date_id", "price")).over(by_day.rangeBetween(1, 7))

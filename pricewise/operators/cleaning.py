@@ -50,8 +50,8 @@ def dedup_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.select(*(cols or OBS_COLUMNS)).dropDuplicates()
 
 
-def clean_view(staging: DataFrame) -> DataFrame:
-    """SQL-path clean rows: complete, positive price, names stripped of outer spaces."""
+def clean_view(staging: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """SQL-path clean rows: complete, positive price, names stripped of outer spaces; ``keep`` lists further columns."""
     kept = positive_prices(require_columns(staging, ["raw_date", "supermarket", "product_name"]))
     return kept.select(
         "fact_id",
@@ -59,6 +59,7 @@ def clean_view(staging: DataFrame) -> DataFrame:
         strip_spaces("supermarket").alias("supermarket"),
         strip_spaces("product_name").alias("product_name"),
         "price_gbp",
+        *(keep or []),
     )
 
 
