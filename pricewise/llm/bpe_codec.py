@@ -219,7 +219,7 @@ class WordCodec:
         pieces = set().union(*parts)
         if self.size > self.limit:
             self.forget()
-        new = self._learn(pieces - self.known.keys())
+        new = self._learn({p for p in pieces if p not in self.known})
         self.known |= new
         self.size += sum(len(p) + len(i) + _PIECE_BYTES for p, i in new.items())
         known = self.known.__getitem__

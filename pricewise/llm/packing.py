@@ -103,7 +103,10 @@ def pack_documents(
     """
 
     def pack(batches):
-        encode = encoder(tokenizer)
+        with encoder(tokenizer) as encode:
+            yield from windows(batches, encode)
+
+    def windows(batches, encode):
         ends = np.array([i for t in SENTENCE_ENDS if (i := encode.tokenizer.token_to_id(t)) is not None], np.uint32)
         last = int(end_id).to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 33

@@ -82,7 +82,11 @@ def write_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> No
     spark = docs.sparkSession
 
     def write(batches):
-        encode, last = encoder(tokenizer), int(end_id).to_bytes(4, "little")
+        with encoder(tokenizer) as encode:
+            yield from shard(batches, encode)
+
+    def shard(batches, encode):
+        last = int(end_id).to_bytes(4, "little")
         store, path = storage(f"{folder}/ids")
         store.create_dir(path, recursive=True)
         name = attempt_name(".bin")

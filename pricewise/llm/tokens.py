@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from unicodedata import normalize
 
@@ -74,8 +76,9 @@ class Encoder:
         """Remember the ids of words that follow a space."""
         if len(self.words) + len(words) > self.remembered:
             self.words.clear()
+        plain = [w for w in words if w.isalpha()]
         whole, cut = set(), []
-        for w in words:
+        for w in words.difference(plain):
             stem = w.rstrip(_MARKS)
             if stem != w and _is_letter(stem[-1:]):
                 cut.append((w, stem, w[len(stem) :]))
@@ -83,9 +86,10 @@ class Encoder:
             else:
                 whole.add(w)
         # Where tokens mark the ends of words, only words of letters are sure to have one end.
-        plain, mixed = [], []
-        for w in whole - self.words.keys():
-            (mixed if self.closing and not w.isalpha() else plain).append(w)
+        mixed = []
+        for w in whole.difference(plain):
+            if w not in self.words:
+                (mixed if self.closing and not w.isalpha() else plain).append(w)
         self.words.update(zip(mixed, self._plain([" " + w for w in mixed])))
         self.words.update(zip(plain, self._after_space(plain)))
         marks = list({m for _, _, m in cut})
@@ -100,14 +104,24 @@ class Encoder:
         ]
         rest = [p[1:] for p in parts]
         words = set().union(*rest)
-        missing = words - self.words.keys()
+        # Taking the dictionary's keys from the set would walk through all of them.
+        missing = {w for w in words if w not in self.words}
         if missing:
             self._learn(missing if len(self.words) + len(missing) <= self.remembered else words)
         known = self.words.__getitem__
         return [first + b"".join(map(known, r)) for first, r in zip(self._plain([p[0] for p in parts]), rest)]
 
 
-@lru_cache(2)
-def encoder(path: str) -> Encoder:
-    """The worker's encoder for a tokenizer file."""
+@lru_cache(1)
+def _loaded(path: str) -> Encoder:
     return Encoder(path)
+
+
+@contextmanager
+def encoder(path: str) -> Iterator[Encoder]:
+    """The worker's encoder for a tokenizer file; its words are forgotten when the task is done with it."""
+    found = _loaded(path)
+    try:
+        yield found
+    finally:
+        found.words = {}
