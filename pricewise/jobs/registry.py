@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewise.jobs import analytics, demo, feeds, generation, quality, sales, scalars, warehouse
+from pricewise.jobs import analytics, deliveries, demo, feeds, generation, quality, sales, scalars, warehouse
 
-_MODULES = [warehouse, quality, analytics, feeds, generation, demo, sales, scalars]
+_MODULES = [warehouse, deliveries, quality, analytics, feeds, generation, demo, sales, scalars]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -18,9 +18,11 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6,})-[0-9a-f]+$")
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableStore:
@@ -123,13 +125,47 @@ class TableStore:
             return existing[version]
         path = f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         if table in self.schemas:
-            df = df.select(*self.schemas[table].fieldNames())
+            df = df.select(*self.schemas[table].fieldNames(), *[c for c in partition_by or [] if c == "_day"])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
+    # -- tables kept by day --------------------------------------------------
+    def _day_folders(self, table: str, before: int | None = None) -> dict[str, str]:
+        """The folder that holds each day (one row per day, so it stays small)."""
+        listed = {v: p for v, p in self.committed(f"{table}_days").items() if before is None or v < before}
+        return {r.day: r.folder for r in self.spark.read.parquet(listed[max(listed)]).collect()} if listed else {}
+
+    def read_days(self, table: str, days: list | None = None, before: int | None = None) -> DataFrame:
+        """A table written by ``replace_days``: all of it, or only ``days``; ``before`` asks for the state before a version."""
+        folders = self._day_folders(table, before)
+        wanted = folders if days is None else {_NO_DAY if d is None else str(d) for d in days} & folders.keys()
+        if not wanted:
+            return self._empty(table)
+        return self.spark.read.schema(self.schemas[table]).parquet(*[folders[d] for d in sorted(wanted)])
+
+    def replace_days(self, table: str, rows: DataFrame, day: str, days: list, version: int) -> None:
+        """Make ``rows`` the whole content of ``days`` (dates, or None for rows without one); other days aren't written.
+
+        The list of day folders is written last, in one small file: until
+        then readers see the old days, and a repeated call with the same
+        ``version`` carries on where the first one stopped.
+        """
+        if version in self.committed(f"{table}_days"):
+            return
+        by_day = rows.withColumn("_day", F.col(day)).hint("rebalance", "_day")
+        path = self.write(table, by_day, version, partition_by=["_day"])
+        fs, p, _ = self._fs(path)
+        written = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        folders = self._day_folders(table, version)
+        for d in days:
+            folders.pop(_NO_DAY if d is None else str(d), None)
+        folders |= {name.removeprefix("_day="): f"{path}/{name}" for name in written if name.startswith("_day=")}
+        listed = self.spark.createDataFrame(sorted(folders.items()), "day string, folder string")
+        self.write(f"{table}_days", listed.coalesce(1), version)
+
     def create_if_absent(self, table: str, schema: T.StructType | None = None) -> None:
         """Declare ``table``'s layout unless it is already known.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricewise.plans.fact_upsert import apply_fact_batches
@@ -58,7 +59,7 @@ def test_incremental_refreshes_both_days_and_drops_rejected(spark):
         (dt.date(2026, 1, 2), "Cheapside", "Bread", Decimal("2.000000"), 2),
         (dt.date(2026, 2, 5), "Brook Lane", "Milk", Decimal("1.200000"), 1),
     ]
-    facts = {r.fact_id: r.date_id for r in wh.store.read("fact_prices").collect()}
+    facts = {r.fact_id: r.date_id for r in wh.read("fact_prices").collect()}
     assert facts == {"F1": dt.date(2026, 2, 5), "F3": dt.date(2026, 1, 2), "F4": dt.date(2026, 1, 2)}
 
 
@@ -77,7 +78,7 @@ def test_store_added_between_runs_gets_its_waiting_rows(spark):
     stores = golden.stores(spark)
     IncrementalWarehouse(spark, root, stores.where("supermarket_name <> 'Cheapside'")).apply_batch(rows.where("batch_id = 1"), 0)
     wh = IncrementalWarehouse(spark, root, stores)
-    assert wh.store.read("fact_prices").count() == 2
+    assert wh.read("fact_prices").count() == 2
     wh.apply_batch(rows.where("fact_id = 'F1' AND batch_id = 2"), 1)
     wh.apply_batch(rows.where("fact_id = 'F4'"), 2)
     got = sorted((r.date_id, r.supermarket_name, r.obs_count) for r in wh.aggregate().collect())
@@ -90,8 +91,6 @@ def test_store_added_between_runs_gets_its_waiting_rows(spark):
 
 
 def test_append_refuses_repeated_keys_and_keeps_table(spark):
-    import pytest
-
     from pricewise.plans.appends import DuplicateKeyError, append_batch
     from pricewise.sources.tables import OBS_COLUMNS, OBS_SCHEMA
 
@@ -122,3 +121,36 @@ def test_stream_one_delivery_per_batch_equals_rebuild(spark):
     assert sorted(tuple(r) for r in wh.aggregate().collect()) == sorted(
         tuple(r) for r in full.agg_daily_prices.collect()
     )
+
+
+def test_correction_writes_only_its_days_and_survives_a_stop(spark, monkeypatch):
+    rows = _deliveries(spark)
+    root, stores = run_folder(spark, "incremental-days"), golden.stores(spark)
+    IncrementalWarehouse(spark, root, stores).apply_batch(rows.filter("batch_id = 1"), 0)
+    move = rows.filter("fact_id = 'F1' AND batch_id = 2")
+
+    # The first try stops after the facts, before the aggregate.
+    wh = IncrementalWarehouse(spark, root, stores)
+    before, replace = sorted(wh.aggregate().collect()), wh.store.replace_days
+
+    def stop(table, *rest):
+        if table == "agg_daily_prices":
+            raise OSError("stopped")
+        replace(table, *rest)
+
+    monkeypatch.setattr(wh.store, "replace_days", stop)
+    with pytest.raises(OSError):
+        wh.apply_batch(move, 1)
+    assert sorted(wh.aggregate().collect()) == before
+
+    wh = IncrementalWarehouse(spark, root, stores)
+    wh.apply_batch(move, 1)
+    assert {(r.date_id, r.obs_count) for r in wh.aggregate().collect()} == {
+        (dt.date(2026, 1, 1), 1),
+        (dt.date(2026, 1, 2), 1),
+        (dt.date(2026, 2, 5), 1),
+    }
+    for table, day in (("stg_retail_prices", "raw_date"), ("fact_prices", "date_id"), ("agg_daily_prices", "date_id")):
+        path = wh.store.current_path(table)
+        days = {r[0] for r in spark.read.schema(wh.store.schemas[table]).parquet(path).select(day).collect()}
+        assert days == {dt.date(2026, 1, 1), dt.date(2026, 2, 5)}, table
