@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -16,6 +17,8 @@ import numpy as np
 # text between two such spaces can be encoded on its own.
 _SPACE_BEFORE_SPACE = re.compile(r" (?=\s|$)")
 _BEFORE_WORD = re.compile(r" (?=\S)")
+# str.split() takes these for white space, tokenizers don't.
+_SEPARATOR = re.compile("[\x1c-\x1f]")
 # Marks after a letter are tokens of their own (an apostrophe may start an ending).
 _MARKS = "".join(c for c in map(chr, range(0x21, 0x7F)) if not c.isalnum() and c != "'")
 _TOGETHER = 64
@@ -99,17 +102,20 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null is an empty text."""
-        parts = [
-            (_BEFORE_WORD.split(t) if _SPACE_BEFORE_SPACE.search(t) else t.split(" ")) if t else [""] for t in texts
-        ]
-        rest = [p[1:] for p in parts]
+        if self.closing:
+            # White space is no part of a token here, so a text's first word is like any other.
+            plain = [b""] * len(texts)
+            rest = [(t.split() if not _SEPARATOR.search(t) else _BEFORE_WORD.split(" " + t)) if t else [] for t in texts]
+        else:
+            parts = [(_BEFORE_WORD.split(t) if _SPACE_BEFORE_SPACE.search(t) else t.split(" ")) if t else [""] for t in texts]
+            plain, rest = self._plain([p[0] for p in parts]), [p[1:] for p in parts]
         words = set().union(*rest)
         # Taking the dictionary's keys from the set would walk through all of them.
         missing = {w for w in words if w not in self.words}
         if missing:
             self._learn(missing if len(self.words) + len(missing) <= self.remembered else words)
         known = self.words.__getitem__
-        return [first + b"".join(map(known, r)) for first, r in zip(self._plain([p[0] for p in parts]), rest)]
+        return [first + b"".join(map(known, r)) for first, r in zip(plain, rest)]
 
 
 @lru_cache(1)
@@ -121,7 +127,12 @@ def _loaded(path: str) -> Encoder:
 def encoder(path: str) -> Iterator[Encoder]:
     """The worker's encoder for a tokenizer file; its words are forgotten when the task is done with it."""
     found = _loaded(path)
+    # Encoding makes many small objects and no cycles; looking for some takes a quarter of its time.
+    collects = gc.isenabled()
+    gc.disable()
     try:
         yield found
     finally:
         found.words = {}
+        if collects:
+            gc.enable()
