@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.operators import generate
-from pricewise.session import run_folder
+from pricewise.session import checkpoint_root
 from pricewise.sources import csv_io, tables
+from pricewise.sources.store import TableStore
 from pricewise.sources.tables import OBS_SCHEMA
 
 
@@ -33,10 +34,10 @@ def generate_raw_prices(
     products: int = 200,
     seed: int = 42,
 ) -> DataFrame:
-    """Write a synthetic raw price CSV folder (header line) to a new run folder and read it back."""
+    """Export a synthetic raw price file as CSV with a header, in place of the last one, and read it back."""
     rows = generate.generate_raw_prices(
         spark, tables.supermarkets(spark, data_dir), start, days, products, seed
     )
-    path = f"{run_folder(spark, 'raw-prices')}/raw_prices_csv"
-    csv_io.write_csv(rows, path)
-    return csv_io.read_csv(spark, path, OBS_SCHEMA)
+    exports = TableStore(spark, f"{checkpoint_root(spark)}/pricewise/exports")
+    csv_io.export_csv(exports, "raw_prices", rows)
+    return csv_io.read_export(exports, "raw_prices", OBS_SCHEMA)

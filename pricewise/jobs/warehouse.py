@@ -215,25 +215,7 @@ WHERE NOT EXISTS (SELECT 1 FROM supermarkets s WHERE upper(s.supermarket_name) =
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every layer from delivered rows to the daily aggregate."""
-    raw = tables.price_obs(spark, data_dir)
-    stores = tables.supermarkets(spark, data_dir)
-    stg = staging_table(spark, data_dir)
-    clean = cleaning.clean_view(stg)
-    products = dimensions.dim_product_sorted(clean)
-    fact = facts.fact_prices(clean, stores, products)
-    agg = facts.agg_daily_prices(fact, stores, products)
-    return quality.layer_counts(
-        [
-            ("raw", raw),
-            ("staging", stg),
-            ("clean_view", clean),
-            ("dim_supermarket", stores),
-            ("dim_product", products),
-            ("dim_date", dimensions.dim_date(clean)),
-            ("fact_prices", fact),
-            ("agg_daily_prices", agg),
-        ]
-    )
+    return quality.layer_counts(tables.price_obs(spark, data_dir), tables.supermarkets(spark, data_dir))
 
 
 ROW_COUNTS_SQL = (

@@ -21,11 +21,14 @@ from pricewise.functions.text import strip_spaces
 from pricewise.operators.ranking import exact_quantiles, grouped_exact_quantiles
 from pricewise.sources.tables import OBS_COLUMNS
 
+# What the SQL path keeps: complete rows with a positive price.
+CLEAN_CONDITION = "raw_date IS NOT NULL AND supermarket IS NOT NULL AND product_name IS NOT NULL AND price_gbp > 0"
+
+
 def _price() -> Column:
     return F.col("price_gbp")
 
 
-
 def require_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows where none of ``cols`` is NULL."""
     return df.na.drop(how="any", subset=cols)
@@ -52,8 +55,7 @@ def dedup_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 def clean_view(staging: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """SQL-path clean rows: complete, positive price, names stripped of outer spaces; ``keep`` lists further columns."""
-    kept = positive_prices(require_columns(staging, ["raw_date", "supermarket", "product_name"]))
-    return kept.select(
+    return staging.where(CLEAN_CONDITION).select(
         "fact_id",
         "raw_date",
         strip_spaces("supermarket").alias("supermarket"),

@@ -7,10 +7,16 @@ Counts use ``count_if`` so an empty input gives 0, not NULL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.operators.staging import repeated_keys
+from pricewise.functions.text import strip_spaces
+from pricewise.operators.cleaning import CLEAN_CONDITION
+from pricewise.operators.facts import match_store
+from pricewise.operators.ranking import materialize_small
+from pricewise.operators.staging import repeated_keys, staging_rows
 
 
 def _price() -> Column:
@@ -112,27 +118,29 @@ def preview(staging: DataFrame, n: int = 10, key: str = "fact_id") -> DataFrame:
     return staging.orderBy(F.col(key)).limit(n)
 
 
-def layer_counts(layers: list[tuple[str, DataFrame]]) -> DataFrame:
-    """``table_name, row_count`` for each named table, 0 for an empty one."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.col("row_count").cast("long")
-        )
-        for name, df in layers
+def layer_counts(price_obs: DataFrame, stores: DataFrame) -> DataFrame:
+    """Rows in every layer from delivered rows to the daily aggregate: ``table_name, row_count``.
+
+    Staging is computed once and counted per day, store and product name;
+    all layers behind it follow from these counts.
+    """
+    clean = F.expr(CLEAN_CONDITION)
+    names = [F.when(clean, F.col("raw_date")).alias("date_id")]
+    names += [F.when(clean, strip_spaces(c)).alias(c) for c in ("supermarket", "product_name")]
+    cells = staging_rows(price_obs).groupBy(*names).agg(F.count("*").alias("n"))
+    cells = materialize_small(cells)
+    kept = cells.where("date_id IS NOT NULL")
+    facts = match_store(kept, stores)
+    rows = F.count("*")
+    counted = [
+        ("raw", price_obs, rows),
+        ("staging", cells, F.sum("n")),
+        ("clean_view", kept, F.sum("n")),
+        ("dim_supermarket", stores, rows),
+        ("dim_product", kept.select("product_name").distinct(), rows),
+        ("dim_date", kept.select("date_id").distinct(), rows),
+        ("fact_prices", facts, F.sum("n")),
+        ("agg_daily_prices", facts.select("date_id", "supermarket_name", "product_name").distinct(), rows),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-__all__ = [
-    "fixed_outlier_count",
-    "invalid_price_count",
-    "layer_counts",
-    "null_profile",
-    "preview",
-    "price_stats",
-    "quality_report",
-    "repeated_keys",
-]
+    one_each = [df.agg(F.coalesce(n, F.lit(0)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count") for name, df, n in counted]
+    return reduce(DataFrame.unionByName, one_each)

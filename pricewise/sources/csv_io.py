@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricewise.sources.store import TableStore
+
 # Text that means "no value" in delivered CSV fields.
 MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "nan", "NaN", "None"]
 
@@ -51,3 +53,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         c = F.col(f"`{field.name}`")
         cols.append(c.cast(field.dataType).alias(field.name) if field.dataType != T.StringType() else c)
     return raw.select(*cols)
+
+
+def export_csv(exports: TableStore, name: str, df: DataFrame) -> None:
+    """Export ``df`` under ``name``, in place of what was exported there before.
+
+    Each export is a numbered CSV folder and the newest finished one counts,
+    so readers change over at once and earlier exports stay on disk.
+    """
+    write_csv(df, exports.new_folder(name))
+
+
+def read_export(exports: TableStore, name: str, schema: T.StructType) -> DataFrame:
+    """The newest finished export of ``name``."""
+    path = exports.current_path(name)
+    if path is None:
+        raise FileNotFoundError(f"nothing was exported as {name!r} under {exports.root}")
+    return read_csv(exports.spark, path, schema)

@@ -123,7 +123,7 @@ class TableStore:
             version = (max(existing) + 1) if existing else 1
         elif version in existing:
             return existing[version]
-        path = f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        path = self.new_folder(table, version)
         if table in self.schemas:
             df = df.select(*self.schemas[table].fieldNames(), *[c for c in partition_by or [] if c == "_day"])
         writer = df.write.mode("errorifexists")
@@ -166,6 +166,11 @@ class TableStore:
         listed = self.spark.createDataFrame(sorted(folders.items()), "day string, folder string")
         self.write(f"{table}_days", listed.coalesce(1), version)
 
+    def new_folder(self, table: str, version: int | None = None) -> str:
+        """A new folder for a version of ``table`` (default: the next one), which counts once a write to it commits."""
+        version = version or max(self.versions(table), default=0) + 1
+        return f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+
     def create_if_absent(self, table: str, schema: T.StructType | None = None) -> None:
         """Declare ``table``'s layout unless it is already known.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from pricewise.session import run_folder
+from pricewise.sources.csv_io import export_csv, read_csv, read_export
 from pricewise.sources.store import TableStore
 
 
@@ -56,3 +57,15 @@ def test_failed_write_leaves_current_version(spark):
     with pytest.raises(Exception):
         store.write("t", bad)
     assert _rows(store.read("t")) == [("a", 1)]
+
+
+def test_second_export_replaces_the_first_for_every_reader(spark):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    exports = TableStore(spark, run_folder(spark, "exports"))
+    with pytest.raises(FileNotFoundError):
+        read_export(exports, "prices", schema)
+    export_csv(exports, "prices", spark.range(100).selectExpr("concat(' k', id) AS k", "id AS v").repartition(4))
+    first = exports.current_path("prices")
+    export_csv(exports, "prices", spark.createDataFrame([(" a,b ", 1)], schema))
+    assert _rows(read_export(TableStore(spark, exports.root), "prices", schema)) == [(" a,b ", 1)]
+    assert read_csv(spark, first, schema).count() == 100
