@@ -79,7 +79,6 @@ def _measure(batch: pa.RecordBatch, data: np.ndarray, at: np.ndarray) -> pa.Reco
 def judge_documents(
     docs: DataFrame,
     host: str = "source",
-    most_documents: int = 5,
     most_documents_percent: int = 5,
     least_left_percent: int = 20,
     least_words: int = 50,
@@ -87,12 +86,12 @@ def judge_documents(
 ) -> DataFrame:
     """Measure every document and decide which to keep.
 
-    A line (its lower-cased words) that stands in more than
-    ``most_documents_percent`` percent of a host's different texts is
-    boilerplate, so a host's size does not matter; exact copies of a text count
-    once, and texts without words do not.  In small hosts a line may always
-    stand in ``most_documents`` texts.  A document of whose words less than ``least_left_percent`` percent
-    stand in other lines is depleted and rejected, as is one with fewer than
+    A line (its lower-cased words) is boilerplate if more than
+    ``most_documents_percent`` percent of the host's other texts have it too.
+    The limit is the same share for hosts of any size; exact copies of a text
+    count once, and texts without words do not.  A document of whose words less
+    than ``least_left_percent`` percent stand in other lines is depleted and
+    rejected, as is one with fewer than
     ``least_words`` words or with more than ``most_repeated_percent`` percent
     of its words in three-word runs that it repeats.
 
@@ -122,9 +121,9 @@ def judge_documents(
         .distinct()
         .groupBy("host", "line")
         .count()
-        .where(F.col("count") > most_documents)
+        .where("count > 1")
         .join(sizes, "host")
-        .where(100 * F.col("count") > most_documents_percent * F.col("texts"))
+        .where(100 * (F.col("count") - 1) > most_documents_percent * (F.col("texts") - 1))
         .select("host", "line")
     )
     boilerplate = (

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from urllib.parse import quote
 
@@ -50,7 +51,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     Of rows with equal payloads of at least ``least_bytes`` bytes, the one
     with the largest page_id is a response and the others revisit it.  A null
     html is an empty payload.  A row without a page_id is always a response.
-    Returns the archives: ``path`` and ``size``.
+    Rows that repeat
+    a page_id are records of their own.  Returns the archives: ``path`` and
+    ``size``.
     """
 
     def write(batches):
@@ -80,25 +83,40 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     return pages.sparkSession.read.parquet(f"{folder}/list")
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields below the first line, with names in lower case."""
+    pairs = (x.partition(":") for x in head.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in pairs}
+
+
+def _number(text: str | None) -> int | None:
+    """A 64-bit whole number, or None for any other text."""
+    found = int(text) if text and re.fullmatch("-?[0-9]{1,19}", text) else None
+    return found if found is not None and -(2**63) <= found < 2**63 else None
+
+
 def _parsed(record: bytes) -> dict | None:
-    """Fields of a decoded record, or None if it is not one of ours."""
+    """Fields of a decoded record; None if it is neither a response nor a revisit."""
     head, _, body = record.partition(b"\r\n\r\n")
-    fields = dict(x.partition(": ")[::2] for x in head.decode("utf-8", "replace").split("\r\n")[1:])
-    body = body[: int(fields.get("Content-Length", 0))]
-    http, _, payload = body.partition(b"\r\n\r\n")
-    page = lambda name: int(x) if (x := fields.get(name, "").removeprefix("<urn:page:").removesuffix(">")) else None
-    digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
-    size = int(dict(x.partition(": ")[::2] for x in http.decode("utf-8", "replace").split("\r\n")[1:]).get("Content-Length", 0))
-    if fields["WARC-Type"] == "response":
+    fields = _fields(head)
+    if fields.get("warc-type") not in ("response", "revisit"):
+        return None
+    length = _number(fields.get("content-length"))
+    http, _, payload = (body if length is None else body[: max(length, 0)]).partition(b"\r\n\r\n")
+    page = lambda name: _number(fields.get(name, "").removeprefix("<urn:page:").removesuffix(">"))
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    size = _number(_fields(http).get("content-length"))
+    if fields["warc-type"] == "response":
         size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
     return {
-        "page_id": page("WARC-Record-ID"),
-        "url": fields.get("WARC-Target-URI"),
-        "record_type": fields["WARC-Type"],
-        "refers_to": page("WARC-Refers-To"),
+        "page_id": page("warc-record-id"),
+        "record_id": fields.get("warc-record-id"),
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
+        "refers_to": page("warc-refers-to"),
         "payload_bytes": size,
         "payload_digest": digest,
-        "payload": payload if fields["WARC-Type"] == "response" else None,
+        "payload": payload if fields["warc-type"] == "response" else None,
     }
 
 
@@ -142,7 +160,12 @@ def records_in(file, start: int, end: int):
 
 
 def read_archives(spark: SparkSession, folder: str, archives: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
-    """A row per record of the ``archives`` (``path`` in the folder, ``size``), read in ranges of ``split_bytes``."""
+    """A row per response and revisit in the ``archives`` (``path`` in the folder, ``size``).
+
+    Tasks read ranges of ``split_bytes`` each.  Records of other types are
+    passed over.  ``page_id`` and ``refers_to`` are null where another writer
+    made the record; ``record_id`` holds its own id.
+    """
 
     def read(batches):
         store, path = storage(f"{folder}/archives")
@@ -151,17 +174,20 @@ def read_archives(spark: SparkSession, folder: str, archives: DataFrame, split_b
                 with store.open_input_file(f"{path}/{name}") as file:
                     rows, held = [], 0
                     for record in records_in(file, start, start + split_bytes):
-                        rows.append(_parsed(record))
-                        held += len(record)
+                        if row := _parsed(record):
+                            rows.append(row)
+                            held += len(record)
                         if held > 8 * _CHUNK:
                             yield pa.RecordBatch.from_pylist(rows, schema)
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema(
-        [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
+        [("page_id", pa.int64()), ("record_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())]
     )
     ranges = archives.where("size > 0").select("path", F.explode(F.expr(f"sequence(0L, size - 1, {split_bytes}L)")).alias("start"))
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(
-        read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+    # A number of tasks of our own: by its size Spark would put this short list into one.
+    tasks = archives.agg(F.sum(F.ceil(F.col("size") / split_bytes))).first()[0] or 1
+    return ranges.repartition(int(tasks), "path", "start").mapInArrow(
+        read, "page_id long, record_id string, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
     )

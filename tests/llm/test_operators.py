@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import itertools
 import os
@@ -164,6 +165,27 @@ def test_archives_read_alike_in_any_split(spark):
     assert bytes(got[6].payload).decode() == pages[5][2]
 
 
+def test_archives_of_other_writers_are_read_by_many_tasks(spark):
+    folder = run_folder(spark, "foreign-archives")
+    # Made-up records as other tools write them.
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hello</p>"
+    records = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Length: 5\r\n\r\na: b\n",
+        b"WARC/1.0\r\nWARC-Type: request\r\nContent-Length: none\r\n\r\nGET / HTTP/1.1",
+        b"WARC/1.0\r\nwarc-type:response\r\nWARC-Record-ID: <urn:uuid:3>\r\nContent-Length: %d\r\n\r\n%s" % (len(page), page),
+    ] * 40
+    data = b"".join(gzip.compress(r + b"\r\n\r\n") for r in records)
+    store, path = warc.storage(f"{folder}/archives")
+    store.create_dir(path, recursive=True)
+    with store.open_output_stream(f"{path}/other.warc.gz", compression=None) as out:
+        out.write(data)
+    archives = spark.createDataFrame([("other.warc.gz", len(data))], "path string, size long")
+    got = warc.read_archives(spark, folder, archives, split_bytes=1000)
+    rows = got.withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 40 and len({r.task for r in rows}) > 3
+    assert {(r.page_id, r.record_id, r.payload_bytes, bytes(r.payload)) for r in rows} == {(None, "<urn:uuid:3>", 12, b"<p>hello</p>")}
+
+
 def test_models_separate_unseen_texts(spark):
     # Invented texts: bad ones are full of marks, toxic ones hold an invented insult.
     bad = lambda i: i % 3 == 0
@@ -182,7 +204,7 @@ def test_models_separate_unseen_texts(spark):
 def test_lines_of_many_documents_do_not_count(spark):
     footer = " ".join(["subscribe"] + [f"footer{k}" for k in range(70)])
     texts = [f"{footer}\n{_text(i, 5)}" for i in range(8)] + [_text(99, 70)] * 9 + [None, ""]
-    got = {r.doc_id: r for r in judge_documents(_frame(spark, texts), most_documents=5).collect()}
+    got = {r.doc_id: r for r in judge_documents(_frame(spark, texts)).collect()}
     assert [got[i].kept for i in range(19)] == [False] * 8 + [True] * 9 + [False] * 2
     assert got[0].n_boilerplate_words == 71 and got[18].n_words == 0
 
