@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+_KEPT_POWERS = 1 << 23
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -95,8 +96,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte span; equal bytes have equal hashes wherever they stand."""
     size = 1 << max(16, int(len(data)).bit_length())
-    # Only the tables of usual blocks stay in memory.
-    up, down = _powers(size) if size <= 2 * BLOCK_BYTES else _powers.__wrapped__(size)
+    # The tables of very long texts don't stay in memory.
+    up, down = _powers(size) if size <= _KEPT_POWERS else _powers.__wrapped__(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
     return mixed((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
