@@ -235,11 +235,11 @@ UNION ALL SELECT 'agg_daily_prices', CAST(count(*) AS BIGINT)
 )
 
 
-def fact_upsert(spark: SparkSession, data_dir: str, rounds: int = 3) -> DataFrame:
+def fact_upsert(spark: SparkSession, data_dir: str, rounds: int = 1) -> DataFrame:
     """Keep the fact table current batch by batch; rejected corrections leave stored facts alone.
 
-    Delivery batches are applied in order of their first load position,
-    grouped into ``rounds`` consecutive writes of the fact table.
+    The newest accepted row of each key wins, so all waiting batches can go
+    into one write of the fact table; ``rounds`` spreads them over several.
     """
     store = TableStore(spark, run_folder(spark, "fact-upsert"))
     return apply_fact_batches(
