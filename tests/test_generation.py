@@ -39,7 +39,7 @@ def test_grid_has_every_cell_once(spark):
     grid = generate.observation_grid(spark, golden.stores(spark), "2026-01-01", 3, 1001)
     assert grid.count() == 3 * len(golden.GOLDEN_STORES) * 1001
     assert grid.select("raw_date", "supermarket", "product_name").distinct().count() == 3 * len(golden.GOLDEN_STORES) * 1001
-    assert grid.filter(F.col("product_name") == "Product_1000").count() == 15
+    assert grid.filter(F.col("product_name") == "Product_1000").count() == 3 * len(golden.GOLDEN_STORES)
 
 
 def test_ids_gap_free_on_a_larger_grid(spark):
