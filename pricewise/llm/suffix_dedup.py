@@ -3,11 +3,13 @@
 Texts are cut into overlapping segments so that equal strings of ``length``
 bytes always meet in one shard: a string belongs to the smallest hash among
 its short grams, and a segment holds all neighbouring strings with the same
-one.  Equal segments of a block of documents travel once, with a packed list of
-their places that is only opened again after the shard is solved, in tasks of
-even size.  Each shard sorts the suffixes of its distinct segments by induced
-sorting, finds where neighbours in that order have ``length`` bytes in common,
-and so learns each string's earliest document.
+one.  The texts are first stored in packed blocks.  Then only the deciding
+hashes are shuffled, and each block learns which of its own stand in two
+documents; no other segment can repeat, so no other travels.  Equal segments of
+a block travel once, with a packed list of their places that is only opened
+again beside the block.  Each shard sorts the suffixes of its distinct segments
+by induced sorting, finds where neighbours in that order have ``length`` bytes
+in common, and so learns each string's earliest document.
 """
 
 from __future__ import annotations
@@ -17,13 +19,17 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm import texts
+from pricewise.session import run_folder
 
 GRAM = 16
 SHARD_BYTES = 6 << 20
+HASHED_BYTES = 32 << 20  # text whose deciding hashes are compared in one group
+PIECE_BYTES = 1 << 16  # text that is cut into segments at once, small enough for the processor's cache
 _END, _GAP, _SHIFT = 0, 1, 2  # symbols below the bytes of UTF-8, which end at 0xF4
 
 
@@ -119,8 +125,7 @@ def _joined(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.arange(len(shift)) + shift]
 
 
-def _segments(data: np.ndarray, at: np.ndarray, length: int):
-    """Row, start in its text, size, start in the block and deciding hash of each segment."""
+def _cut(data: np.ndarray, at: np.ndarray, length: int):
     windows = len(data) - length + 1
     if windows < 1:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
@@ -138,6 +143,37 @@ def _segments(data: np.ndarray, at: np.ndarray, length: int):
     return row[first], first - at[row[first]], last - first + length, first, least[first]
 
 
+def _segments(data: np.ndarray, at: np.ndarray, length: int):
+    """Row, start in its text, size, start in the block and deciding hash of each segment."""
+    found, row = [_cut(data[:0], at[:1], length)], 0
+    while row < len(at) - 1:
+        end = max(row + 1, int(np.searchsorted(at, at[row] + PIECE_BYTES, "right")) - 1)
+        rows, starts, sizes, places, keys = _cut(data[at[row] : at[end]], at[row : end + 1] - at[row], length)
+        found.append((rows + row, starts, sizes, places + at[row], keys))
+        row = end
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _grouped_keys(keys: np.ndarray, groups: int):
+    """A segment for each different hash, ordered by group, the groups' bounds, and each segment's number in that order."""
+    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    group = (texts.mixed(keys[first]) % np.uint64(groups)).astype(np.int64)
+    by = np.lexsort((first, group))
+    number = np.empty(len(by), np.int64)
+    number[by] = np.arange(len(by))
+    return first[by], np.searchsorted(group[by], np.arange(groups + 1)), number[which]
+
+
+def _in_two_documents(keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether each entry's hash stands in two documents, given its smallest and largest one per block."""
+    by = np.argsort(keys, kind="stable")
+    fresh = np.append(True, keys[by][1:] != keys[by][:-1])
+    edge = np.flatnonzero(fresh)
+    shared = np.empty(len(by), bool)
+    shared[by] = (np.minimum.reduceat(low[by], edge) != np.maximum.reduceat(high[by], edge))[np.cumsum(fresh) - 1]
+    return shared
+
+
 def _distinct(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First place of each different segment, in the order of the text, and the number of each segment among them."""
     _, first, which = np.unique(texts.span_hashes(data, starts, starts + sizes), return_index=True, return_inverse=True)
@@ -147,21 +183,12 @@ def _distinct(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[
     return first[by], number[which]
 
 
-def _repeated(data: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.ndarray, keys: np.ndarray, length: int):
+def _repeated(data: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.ndarray, length: int):
     """(segment, from, to, owner) of runs of strings whose earliest document, the owner, is not the segment's last.
 
     ``low`` and ``high`` are the smallest and largest document that has the segment.
     """
     begins = np.cumsum(sizes) - sizes
-    # Segments whose deciding hash stands in one document only cannot repeat.
-    by = np.argsort(keys, kind="stable")
-    changes = keys[by][1:] != keys[by][:-1]
-    edge = np.flatnonzero(np.append(True, changes))
-    group = np.cumsum(np.append(0, changes.astype(np.int64)))
-    kept = by[(np.minimum.reduceat(low[by], edge) != np.maximum.reduceat(high[by], edge))[group]]
-    if not len(kept):
-        return None
-    sizes, low, high, begins = sizes[kept], low[kept], high[kept], begins[kept]
     _, first, which = np.unique(texts.span_hashes(data, begins, begins + sizes), return_index=True, return_inverse=True)
     earliest = np.full(len(first), np.iinfo(np.int64).max)
     np.minimum.at(earliest, which, low)
@@ -199,19 +226,82 @@ def _repeated(data: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.nda
     joined = np.append(False, (owners[1:] == owners[:-1]) & (entry[1:] == entry[:-1]))
     head = np.flatnonzero(late & ~joined)
     tail = np.flatnonzero(late & ~np.append(joined[1:], False))
-    by = np.argsort(kept[entry[head]], kind="stable")
-    return kept[entry[head]][by], offset[head][by], offset[tail][by] + length, owners[head][by]
+    return entry[head], offset[head], offset[tail] + length, owners[head]
 
 
-def _placed(docs: np.ndarray, starts: np.ndarray, numbers: np.ndarray, runs: np.ndarray):
-    """(document, from, to) of the runs (segment, from, to, owner) at each place of their segments in a later document."""
+def _placed(docs: np.ndarray, starts: np.ndarray, numbers: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From and to of the runs (segment, from, to, owner) at each place of their segments in a later document."""
     low, high = np.searchsorted(runs[0], numbers), np.searchsorted(runs[0], numbers, "right")
     count = high - low
     place = np.repeat(np.arange(len(numbers)), count)
     run = np.arange(len(place)) + np.repeat(low - (np.cumsum(count) - count), count)
     late = runs[3][run] < docs[place]
     place, run = place[late], run[late]
-    return docs[place], starts[place] + runs[1][run], starts[place] + runs[2][run]
+    return starts[place] + runs[1][run], starts[place] + runs[2][run]
+
+
+def _pack(values: np.ndarray, level: int = 3) -> bytes:
+    return zstandard.ZstdCompressor(level=level).compress(np.ascontiguousarray(values).tobytes())
+
+
+def _unpack(packed: bytes, kind) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), kind)
+
+
+def _opened(docs: bytes, starts: bytes, numbers: bytes):
+    numbers = _unpack(numbers, np.int32)
+    return _unpack(docs, np.int64), _unpack(starts, np.int32).astype(np.int64), numbers + np.arange(len(numbers))
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _by_key(batches) -> dict[int, list]:
+    """A task's rows by their first column."""
+    held: dict[int, list] = {}
+    for batch in batches:
+        for key, *rest in zip(*(c.to_pylist() for c in batch.columns)):
+            held.setdefault(key, []).append(rest)
+    return held
+
+
+def _schema(**kinds: pa.DataType) -> pa.Schema:
+    return pa.schema(list(kinds.items()))
+
+
+def _stored_blocks(docs: DataFrame) -> DataFrame:
+    """Write the texts in packed blocks of about 4 MB: ``block``, ``ids``, ``bounds`` (of each text), ``size`` and ``bytes``."""
+    schema = _schema(block=pa.int64(), ids=pa.list_(pa.int64()), bounds=pa.list_(pa.int64()), size=pa.int64(), bytes=pa.binary())
+
+    def gather(batches):
+        block = TaskContext.get().partitionId() << 32
+        for batch, data, at in texts.blocks(batches, limit=(4 << 20) - 1):
+            yield _batch([(block, batch.column(0).to_pylist(), at.tolist(), len(data), _pack(data))], schema)
+            block += 1
+
+    path = run_folder(docs.sparkSession, "text-blocks")
+    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        gather, "block long, ids array<long>, bounds array<long>, size long, bytes binary"
+    )
+    packed.write.parquet(path)
+    return docs.sparkSession.read.schema(packed.schema).parquet(path)
+
+
+def _known_segments(ids: pa.Array, data: np.ndarray, at: np.ndarray, length: int):
+    """Document, size, start in the block and deciding hash of the segments of rows that have an id."""
+    row, _, size, place, key = _segments(data, at, length)
+    has_id = ids.is_valid().to_numpy(zero_copy_only=False)[row]
+    return ids.fill_null(0).to_numpy()[row][has_id], size[has_id], place[has_id], key[has_id]
+
+
+def _blocks(batches):
+    """Each stored block as its batch of one row, ids, text bytes and their bounds."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            one = batch.slice(i, 1)
+            yield one, one.column(1)[0].values, _unpack(one.column(3)[0].as_py(), np.uint8), one.column(2)[0].values.to_numpy()
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -225,16 +315,54 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     Returns a row per input row: ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (runs removed), ``kept_sha256`` and ``kept`` (the bytes left).
     """
-    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-4 * total // SHARD_BYTES))
+    blocks = _stored_blocks(docs)
+    total = blocks.agg(F.sum("size")).first()[0] or 0
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards, groups = max(partitions, -(-4 * total // SHARD_BYTES)), max(partitions, -(-total // HASHED_BYTES))
+    texts_of = blocks.select("block", "ids", "bounds", "bytes")
+
+    def hashes(batches):
+        schema = _schema(group=pa.int64(), block=pa.int64(), keys=pa.binary(), low=pa.binary(), more=pa.binary())
+        for one, ids, data, at in _blocks(batches):
+            docs, _, _, key = _known_segments(ids, data, at, length)
+            first, edges, number = _grouped_keys(key, groups)
+            low, high = docs[first], docs[first]
+            np.minimum.at(low, number, docs)
+            np.maximum.at(high, number, docs)
+            # 32 bits tell a group's hashes apart well enough; equal ones only send a segment too many.
+            parts = (key[first] >> np.uint64(32)).astype(np.uint32), low, high - low
+            rows = [(int(k), one.column(0)[0].as_py(), *(_pack(p[edges[k] : edges[k + 1]]) for p in parts)) for k in np.flatnonzero(np.diff(edges))]
+            yield _batch(rows, schema)
+
+    def compare(batches):
+        schema = _schema(block=pa.int64(), group=pa.int64(), shared=pa.binary())
+        held = _by_key(batches)
+        for group in list(held):
+            names, *parts = zip(*held.pop(group))
+            keys, low, more = ([_unpack(x, t) for x in part] for part, t in zip(parts, (np.uint32, np.int64, np.int64)))
+            bounds = np.cumsum([0, *map(len, keys)])
+            low = np.concatenate(low)
+            shared = _in_two_documents(np.concatenate(keys), low, low + np.concatenate(more))
+            yield _batch([(name, group, _pack(shared[a:b])) for name, a, b in zip(names, bounds, bounds[1:])], schema)
+
+    shared = (
+        texts_of.mapInArrow(hashes, "group long, block long, keys binary, low binary, more binary")
+        .repartition(groups, "group")
+        .mapInArrow(compare, "block long, group long, shared binary")
+        .groupBy(F.col("block").alias("_block"))
+        .agg(F.collect_list(F.struct("group", "shared")).alias("_shared"))
+    )
 
-    def cut(batches):
-        pack = zstandard.ZstdCompressor(level=6).compress
-        # Larger blocks than elsewhere: neighbouring segments overlap and pack well together.
-        for batch, data, at in texts.blocks(batches, limit=(4 << 20) - 1):
-            ids = batch.column(0).to_numpy()
-            row, start, size, place, key = _segments(data, at, length)
+    def send(batches):
+        names = "shard", "block", "bytes", "sizes", "docs", "starts", "numbers"
+        schema = _schema(**dict(zip(names, [pa.int64(), pa.int64(), *[pa.binary()] * 5])))
+        for one, ids, data, at in _blocks(batches):
+            if not one.column(4)[0].is_valid:
+                continue
+            flags = sorted((x["group"], x["shared"]) for x in one.column(4)[0].as_py())
+            docs, size, place, key = _known_segments(ids, data, at, length)
+            repeats = np.concatenate([_unpack(x, bool) for _, x in flags])[_grouped_keys(key, groups)[2]]
+            docs, size, place, key = docs[repeats], size[repeats], place[repeats], key[repeats]
             first, which = _distinct(data, place, size)
             shard = (texts.mixed(key[first]) % np.uint64(shards)).astype(np.int64)
             by, places = np.argsort(shard, kind="stable"), np.argsort(shard[which], kind="stable")
@@ -244,84 +372,61 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             rows = []
             for k in np.flatnonzero(np.diff(edges)):
                 x, y = first[by[edges[k] : edges[k + 1]]], places[place_edges[k] : place_edges[k + 1]]
-                # 24 bits of the deciding hash tell a shard's groups apart well enough.  Numbers
-                # that mostly count up pack better as their distance from the count.
-                parts = [size[x].astype(np.int32), (key[x] >> np.uint64(40)).astype(np.uint32)]
-                parts += [ids[row[y]], start[y].astype(np.int32), (number[which[y]] - np.arange(len(y))).astype(np.int32)]
-                rows.append((int(k), pack(_joined(data, place[x], size[x]).tobytes()), *(pack(p.tobytes()) for p in parts)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)] if rows else [pa.array([], t) for t in kinds], names)
-
-    kinds, names = [pa.int64(), *[pa.binary()] * 6], ["shard", "bytes", "sizes", "keys", "docs", "starts", "numbers"]
-
-    def opened(docs, starts, numbers):
-        unpack = zstandard.ZstdDecompressor().decompress
-        docs, starts, numbers = (np.frombuffer(unpack(x), t) for x, t in ((docs, np.int64), (starts, np.int32), (numbers, np.int32)))
-        return docs, starts.astype(np.int64), numbers + np.arange(len(numbers))
+                # Numbers that mostly count up pack better as their distance from the count.
+                parts = size[x].astype(np.int32), docs[y], place[y].astype(np.int32), (number[which[y]] - np.arange(len(y))).astype(np.int32)
+                rows.append((int(k), one.column(0)[0].as_py(), _pack(_joined(data, place[x], size[x]), 6), *map(_pack, parts)))
+            yield _batch(rows, schema)
 
     def solve(batches):
-        held: dict[int, list] = {}
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            for shard, *parts in zip(*(c.to_pylist() for c in batch.columns)):
-                held.setdefault(shard, []).append(parts)
+        schema = _schema(block=pa.int64(), docs=pa.binary(), starts=pa.binary(), numbers=pa.binary(), runs=pa.binary())
+        held = _by_key(batches)
         for shard in list(held):
-            blocks = held.pop(shard)
-            data, sizes, keys = (np.frombuffer(b"".join(unpack(x[i]) for x in blocks), t) for i, t in enumerate((np.uint8, np.int32, np.uint32)))
-            bounds = np.cumsum([0, *(len(unpack(x[1])) // 4 for x in blocks)])
-            low, high = np.full(len(sizes), np.iinfo(np.int64).max), np.full(len(sizes), np.iinfo(np.int64).min)
-            for x, a in zip(blocks, bounds):
-                ids, _, numbers = opened(*x[3:])
+            parts = held.pop(shard)
+            data = np.concatenate([_unpack(x[1], np.uint8) for x in parts])
+            sizes = [_unpack(x[2], np.int32).astype(np.int64) for x in parts]
+            bounds = np.cumsum([0, *map(len, sizes)])
+            low, high = np.full(bounds[-1], np.iinfo(np.int64).max), np.full(bounds[-1], np.iinfo(np.int64).min)
+            for x, a in zip(parts, bounds):
+                ids, _, numbers = _opened(*x[3:])
                 np.minimum.at(low, a + numbers, ids)
                 np.maximum.at(high, a + numbers, ids)
-            found = _repeated(data, sizes.astype(np.int64), low, high, keys, length)
-            if found is None:
-                continue
+            found = _repeated(data, np.concatenate(sizes), low, high, length)
             cuts = np.searchsorted(found[0], bounds)
-            for x, base, a, b in zip(blocks, bounds, cuts, cuts[1:]):
+            for x, base, a, b in zip(parts, bounds, cuts, cuts[1:]):
                 if a < b:
-                    runs = np.stack([found[0][a:b] - base, *(f[a:b] for f in found[1:])])
-                    yield pa.RecordBatch.from_arrays([pa.array([v], pa.binary()) for v in (*x[3:], pack_runs(runs))], [*names[4:], "runs"])
-
-    def pack_runs(runs):
-        return zstandard.ZstdCompressor().compress(runs.astype(np.int64).tobytes())
-
-    def place_runs(batches):
-        for batch in batches:
-            for *places, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                runs = np.frombuffer(zstandard.ZstdDecompressor().decompress(runs), np.int64).reshape(4, -1)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in _placed(*opened(*places), runs)], ["doc_id", "a", "b"])
+                    yield _batch([(x[0], *x[3:], _pack(np.stack([found[0][a:b] - base, *(f[a:b] for f in found[1:])])))], schema)
 
     runs = (
-        known.mapInArrow(cut, "shard long, bytes binary, sizes binary, keys binary, docs binary, starts binary, numbers binary")
+        texts_of.join(shared, F.col("block") == F.col("_block"), "left")
+        .select(*texts_of.columns, "_shared")
+        .mapInArrow(send, "shard long, block long, bytes binary, sizes binary, docs binary, starts binary, numbers binary")
         .repartition(shards, "shard")
-        .mapInArrow(solve, "docs binary, starts binary, numbers binary, runs binary")
-        .repartition(shards, "docs", "starts")
-        .mapInArrow(place_runs, "doc_id long, a long, b long")
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.collect_list(F.struct("a", "b")).alias("_runs"))
+        .mapInArrow(solve, "block long, docs binary, starts binary, numbers binary, runs binary")
+        .groupBy(F.col("block").alias("_block"))
+        .agg(F.collect_list(F.struct("docs", "starts", "numbers", "runs")).alias("_runs"))
     )
 
     def drop(batches):
-        for batch, data, at in texts.blocks(batches):
-            out = []
-            runs = batch.column(2)
-            for i, (a, b) in enumerate(zip(at[:-1], at[1:])):
-                text, gone = data[a:b], np.zeros(b - a + 1, np.int32)
-                if runs[i].is_valid:
-                    spans = runs[i].values
-                    np.add.at(gone, spans.field("a").to_numpy(), 1)
-                    np.add.at(gone, spans.field("b").to_numpy(), -1)
-                removed = np.cumsum(gone[:-1]) > 0
-                kept = text[~removed].tobytes()
+        schema = _schema(doc_id=pa.int64(), n_bytes=pa.int64(), n_removed=pa.int64(), n_spans=pa.int64(), kept_sha256=pa.string(), kept=pa.binary())
+        for one, ids, data, at in _blocks(batches):
+            gone = np.zeros(len(data) + 1, np.int32)
+            for part in one.column(4)[0].as_py() or ():
+                spans = _placed(*_opened(part["docs"], part["starts"], part["numbers"]), _unpack(part["runs"], np.int64).reshape(4, -1))
+                np.add.at(gone, spans[0], 1)
+                np.add.at(gone, spans[1], -1)
+            gone = np.cumsum(gone[:-1]) > 0
+            rows = []
+            for name, a, b in zip(ids.to_pylist(), at[:-1], at[1:]):
+                removed = gone[a:b]
+                kept = data[a:b][~removed].tobytes()
                 count = int((removed & ~np.append(False, removed[:-1])).sum()) if len(removed) else 0
-                out.append((int(b - a), int(removed.sum()), count, hashlib.sha256(kept).hexdigest(), kept))
-            columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+                rows.append((name, int(b - a), int(removed.sum()), count, hashlib.sha256(kept).hexdigest(), kept))
+            yield _batch(rows, schema)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema["doc_id"].dataType
     return (
-        docs.select("doc_id", "text")
-        .join(runs, F.col("doc_id") == F.col("_id"), "left")
-        .select("doc_id", "text", "_runs")
-        .mapInArrow(drop, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        texts_of.join(runs, F.col("block") == F.col("_block"), "left")
+        .select(*texts_of.columns, "_runs")
+        .mapInArrow(drop, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+        .withColumn("doc_id", F.col("doc_id").cast(kind))
     )

@@ -289,3 +289,12 @@ def test_line_limit_grows_with_the_host(spark, size):
     first = lambda i: rare if i % 100 < 3 else frequent if i % 100 < 13 else _text(i, 60)
     got = judge_documents(_frame(spark, [f"{first(i)}\nend{i}" for i in range(size)])).collect()
     assert {r.doc_id for r in got if not r.kept} == {i for i in range(size) if 3 <= i % 100 < 13}
+
+
+def test_repeats_among_rows_that_share_or_lack_an_id(spark):
+    passage = _text(7, 80)
+    rows = [(1, passage), (1, passage), (None, passage), (2, f"{passage} end"), (3, None)]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, bytes(r.kept).decode(), r.n_spans) for r in got) == sorted(
+        [(0, passage, 0), (1, passage, 0), (1, passage, 0), (2, " end", 1), (3, "", 0)]
+    )
