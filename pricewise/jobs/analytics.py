@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewise.jobs.inputs import FACTS_CTE, fact_rows
-from pricewise.operators import analytics, history, pack_sizes
-from pricewise.session import run_folder
-from pricewise.sources import tables
+from pricewise.operators import analytics, cube, history, pack_sizes
+from pricewise.session import checkpoint_root, run_folder
+from pricewise.sources import csv_io, tables
 from pricewise.sources.store import TableStore
 
 
@@ -470,3 +470,29 @@ read AS (
 SELECT *, CAST(rank() OVER (PARTITION BY category, measure ORDER BY unit_price) AS INTEGER) AS value_rank FROM priced
 """
 )
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices at every level of month, store and category for the dashboard, also exported as CSV in place of the last export."""
+    store = TableStore(spark, run_folder(spark, "dashboard"))
+    store.write("price_cube", cube.price_cube(fact_rows(spark, data_dir), tables.product_catalog(spark, data_dir)))
+    summary = store.read("price_cube")
+    csv_io.export_csv(TableStore(spark, f"{checkpoint_root(spark)}/pricewise/exports"), "price_cube", summary)
+    return summary
+
+
+DASHBOARD_CUBE_SQL = (
+    "WITH "
+    + FACTS_CTE
+    + """, placed AS (
+    SELECT CAST(date_trunc('month', date_id) AS DATE) AS month, supermarket_name, category, f.product_name, price_gbp
+    FROM facts f LEFT JOIN product_catalog c ON c.product_name = f.product_name
+)
+SELECT grouping(month) = 1 AS all_months, grouping(supermarket_name) = 1 AS all_supermarkets, grouping(category) = 1 AS all_categories,
+       month, supermarket_name, category, count(*) AS obs_count, count(DISTINCT product_name) AS products,
+       min(price_gbp) AS min_price, max(price_gbp) AS max_price,
+       CAST(((2 * CAST(sum(price_gbp) * 100 AS HUGEINT) * 10000 + count(*)) // (2 * count(*))) / 1000000.0 AS DECIMAL(14,6)) AS avg_price,
+       CAST(quantile_cont(CAST(price_gbp * 100 AS DOUBLE), 0.5) / 100 AS DECIMAL(11,3)) AS median_price
+FROM placed GROUP BY CUBE (month, supermarket_name, category) HAVING count(*) > 0
+"""
+)
