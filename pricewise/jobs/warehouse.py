@@ -17,6 +17,7 @@ from pricewise.operators import cleaning, dimensions, facts, quality, staging
 from pricewise.plans import sql_path
 from pricewise.plans.backfill import add_stores
 from pricewise.plans.fact_upsert import apply_fact_batches
+from pricewise.plans.withdrawal import faulty_deliveries, withdraw_deliveries
 from pricewise.session import run_folder
 from pricewise.sources import tables
 from pricewise.sources.store import TableStore
@@ -307,3 +308,32 @@ def store_backfill(spark: SparkSession, data_dir: str, first_type: str = "Supers
 STORE_BACKFILL_SQL = FACT_PRICES_SQL + """JOIN supermarkets s ON s.supermarket_id = f.supermarket_id
 WHERE s.store_type IS DISTINCT FROM 'Superstore'
 """
+
+
+def withdraw_faulty_deliveries(spark: SparkSession, data_dir: str, limit: float = 0.05) -> DataFrame:
+    """Facts that change when deliveries with too many bad rows are taken back out of the loaded warehouse."""
+    delivered = tables.price_obs(spark, data_dir)
+    built = sql_path.build_sql_path(spark, delivered, tables.supermarkets(spark, data_dir), run_folder(spark, "withdrawal"))
+    return withdraw_deliveries(built.store, delivered, faulty_deliveries(delivered, limit))
+
+
+_SOUND_FACTS_CTE = FACTS_CTE.replace("price_obs", "sound_obs").replace("staging", "sound_staging").replace("clean", "sound_clean").replace("facts AS", "new_facts AS")
+
+WITHDRAW_FAULTY_DELIVERIES_SQL = (
+    "WITH "
+    + FACTS_CTE
+    + """, sound_obs AS (
+    SELECT * FROM price_obs WHERE batch_id NOT IN (
+        SELECT batch_id FROM price_obs GROUP BY batch_id
+        HAVING count(*) FILTER (raw_date IS NULL OR supermarket IS NULL OR product_name IS NULL OR price_gbp IS NULL OR price_gbp <= 0)
+               > 0.05 * count(*))
+),"""
+    + _SOUND_FACTS_CTE
+    + """
+SELECT fact_id, CASE WHEN n.fact_id IS NULL THEN 'removed' WHEN o.fact_id IS NULL THEN 'restored' ELSE 'replaced' END AS change,
+       o.date_id AS old_date, o.supermarket_name AS old_supermarket, o.product_name AS old_product, o.price_gbp AS old_price,
+       n.date_id AS new_date, n.supermarket_name AS new_supermarket, n.product_name AS new_product, n.price_gbp AS new_price
+FROM facts o FULL JOIN new_facts n USING (fact_id)
+WHERE (o.date_id, o.supermarket_name, o.product_name, o.price_gbp) IS DISTINCT FROM (n.date_id, n.supermarket_name, n.product_name, n.price_gbp)
+"""
+)

@@ -39,14 +39,14 @@ def add_stores(store: TableStore, stores: DataFrame) -> DataFrame:
     added = released.join(stored.select("fact_id"), "fact_id", "left_anti").select(*stored.columns)
     if not released.isEmpty():
         store.write("fact_prices", stored.unionByName(added))
-        _refresh_days(store, released.select("date_id").distinct())
+        refresh_days(store, store.read("fact_prices"), released.select("date_id").distinct())
         store.write("rejected_unknown_store", facts.unmatched_store_rows(waiting, known))
     return added
 
 
-def _refresh_days(store: TableStore, days: DataFrame) -> None:
-    """Compute the daily aggregate of ``days`` again; other days are carried over."""
-    concerned = store.read("fact_prices").join(days, "date_id", "left_semi")
+def refresh_days(store: TableStore, current: DataFrame, days: DataFrame) -> None:
+    """Compute the daily aggregate of ``days`` again from the ``current`` facts; other days are carried over."""
+    concerned = current.join(days, "date_id", "left_semi")
     fresh = facts.agg_daily_prices(concerned, store.read("dim_supermarket"), store.read("dim_product"))
     kept = store.read("agg_daily_prices").join(days, "date_id", "left_anti")
     store.write("agg_daily_prices", kept.unionByName(fresh))
