@@ -15,6 +15,11 @@ def strip_spaces(col: Column | str) -> Column:
     return F.trim(F.col(col) if isinstance(col, str) else col)
 
 
+def single_spaced(col: Column | str) -> Column:
+    """The text without outer white space of any kind, and with one space for each run inside."""
+    return strip_spaces(F.regexp_replace(col, r"\p{IsWhite_Space}+", " "))
+
+
 def padded_id(prefix: str, number: Column | str, width: int) -> Column:
     """``prefix`` followed by ``number`` zero-padded to at least ``width`` digits.
 

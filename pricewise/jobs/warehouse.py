@@ -17,6 +17,7 @@ from pricewise.operators import cleaning, dimensions, facts, quality, staging
 from pricewise.plans import sql_path
 from pricewise.plans.backfill import add_stores
 from pricewise.plans.fact_upsert import apply_fact_batches
+from pricewise.plans.spellings import merge_spellings
 from pricewise.plans.withdrawal import faulty_deliveries, withdraw_deliveries
 from pricewise.session import run_folder
 from pricewise.sources import tables
@@ -337,3 +338,30 @@ FROM facts o FULL JOIN new_facts n USING (fact_id)
 WHERE (o.date_id, o.supermarket_name, o.product_name, o.price_gbp) IS DISTINCT FROM (n.date_id, n.supermarket_name, n.product_name, n.price_gbp)
 """
 )
+
+
+def merge_product_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the loaded warehouse gives up because another spelling of the same name is kept."""
+    delivered, stores = tables.price_obs(spark, data_dir), tables.supermarkets(spark, data_dir)
+    built = sql_path.build_sql_path(spark, delivered, stores, run_folder(spark, "spellings"))
+    return merge_spellings(built.store, tables.product_catalog(spark, data_dir))
+
+
+MERGE_PRODUCT_SPELLINGS_SQL = (
+    "WITH "
+    + FACTS_CTE
+    + """, named AS (
+    SELECT product_name, 'P' || CASE WHEN i < 1000 THEN lpad(i::VARCHAR, 3, '0') ELSE i::VARCHAR END AS product_id
+    FROM (SELECT product_name, row_number() OVER (ORDER BY product_name) AS i FROM (SELECT DISTINCT product_name FROM clean))
+), spelled AS (
+    SELECT *, (SELECT count(*) FROM facts f WHERE f.product_name = d.product_name) AS n,
+           product_name IN (SELECT product_name FROM product_catalog) AS listed,
+           lower(strip_accents(trim(regexp_replace(product_name, '[\\s\\x0B\\x{85}\\p{Z}]+', ' ', 'g')))) AS folded
+    FROM named d
+), kept AS (
+    SELECT product_id, product_name, first_value(product_id) OVER w AS kept_id, first_value(product_name) OVER w AS kept_name, n AS moved_facts
+    FROM spelled WINDOW w AS (PARTITION BY folded ORDER BY listed DESC, n DESC, product_name)
+)
+SELECT * FROM kept WHERE product_id <> kept_id
+"""
+)
