@@ -5,8 +5,9 @@ first.  If two sets have a Jaccard similarity of at least ``t``, then for any
 ``l`` their prefixes of ``size - overlap + l`` shingles have ``l`` shingles in
 common.  Each document picks its own ``l`` by estimated cost: a longer prefix
 costs more postings, but lets fewer candidates through, because they must
-share more of it.  A pair is held to the smaller of its two ``l`` before its
-whole sets are compared.
+share more of it.  Before its whole sets are compared, a pair is held to the
+smaller of its two ``l``, except for the first comparisons with a pivot (below),
+which need one common shingle.
 
 Copies are never expanded into pairs.  Equal sets are one node.  Every
 shingle's documents are first compared with one or two of them (pivots);
