@@ -11,6 +11,7 @@ from pricewise.plans import script_path
 from pricewise.session import run_folder
 from pricewise.sources import tables
 from pricewise.sources.store import TableStore
+from pricewise.sources.tables import OBS_COLUMNS
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +223,7 @@ WHERE CAST(p.price_gbp AS DOUBLE) >= b.lower_bound AND CAST(p.price_gbp AS DOUBL
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows with exact repeats (all five observation columns) kept once."""
-    return cleaning.dedup_rows(tables.price_obs(spark, data_dir))
+    return cleaning.dedup_rows(tables.price_obs(spark, data_dir).select(*OBS_COLUMNS).repartition(*OBS_COLUMNS))
 
 
 DEDUP_ROWS_SQL = "SELECT DISTINCT fact_id, raw_date, supermarket, product_name, price_gbp FROM price_obs"
