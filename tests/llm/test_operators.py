@@ -298,3 +298,13 @@ def test_repeats_among_rows_that_share_or_lack_an_id(spark):
     assert sorted((r.doc_id or 0, bytes(r.kept).decode(), r.n_spans) for r in got) == sorted(
         [(0, passage, 0), (1, passage, 0), (1, passage, 0), (2, " end", 1), (3, "", 0)]
     )
+
+
+def test_shards_that_travel_together_find_the_same_repeats(spark, monkeypatch):
+    # Texts made up for the test; tiny shards make several of them share a bundle.
+    passages = [" ".join(f"w{i * j % 97}" for j in range(1, 40)) for i in range(1, 30)]
+    texts = [passages[i % 29] + f" own {i} " + passages[i * 7 % 29] for i in range(60)]
+    whole = {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(_frame(spark, texts)).collect()}
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 256)
+    monkeypatch.setattr(suffix_dedup, "SHARDS_SENT", 50)
+    assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(_frame(spark, texts)).collect()} == whole
