@@ -174,14 +174,14 @@ def _threshold(levels: list, precision: float) -> float:
     return threshold
 
 
-def _chosen(candidates: DataFrame, sample: int, precision: float) -> DataFrame | None:
+def _chosen(candidates: DataFrame, precision: float) -> DataFrame | None:
     """Candidates outside the exact spans that score like them; None if there is nothing to learn from."""
     overlaps = F.exists("base", lambda b: (b.start < F.col("c.end")) & (b.end > F.col("c.start")) & (b.kind == F.col("c.kind")))
     touched = F.exists("base", lambda b: (b.start < F.col("c.end")) & (b.end > F.col("c.start")))
     judged = candidates.select("row", "c", overlaps.alias("right"), touched.alias("touched"), _refuted(F.col("c.kind"), F.col("c.value"), F.col("c.before")).alias("refuted"))
     # What no rule finds and no check refutes is open: it teaches nothing.
-    known = judged.where("touched or refuted").orderBy(F.xxhash64("row", "c.start", "c.kind")).limit(sample).select("row", "c", F.col("right").cast("double").alias("label"))
-    known = _stored(known, "span-sample")
+    known = judged.where("touched or refuted").select("row", "c", F.col("right").cast("double").alias("label"))
+    known = _stored(known, "span-known")
     broader = known.where("label = 1").withColumn("value", F.explode(_rewritten(F.col("c.kind"), F.col("c.value"))))
     broader = broader.select("row", F.col("c").withField("value", F.col("value")).alias("c"), "label")
     learned = _stored(_features(known.unionByName(broader)).select("row", "features", "label"), "span-features")
@@ -195,15 +195,15 @@ def _chosen(candidates: DataFrame, sample: int, precision: float) -> DataFrame |
     return score(new).where(F.col("score") >= _threshold(levels.collect(), precision)).select("row", "c")
 
 
-def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.98) -> DataFrame:
     """Spans of email addresses, IP addresses, card and phone numbers in every text.
 
     ``base`` holds the spans that the exact rules find.  ``spans`` adds
     candidates that the rules miss and no format check refutes.  Trees score
-    them, trained on at most ``sample`` candidates that a rule confirms (also
-    rewritten in broader forms) or that a rule of another kind or a check
-    refutes.  Taken are those down to the lowest score at which each level
-    above is ``precision`` right on unseen candidates.
+    them, trained on the candidates of two thirds of the rows: those that a
+    rule confirms (also rewritten in broader forms) or that a rule of another
+    kind or a check refutes.  Taken are those down to the lowest score at
+    which each level above is ``precision`` right on the last third.
 
     Returns a row per input row: ``row`` (a hash of id and text, shared by equal
     rows), ``doc_id``, ``base`` and ``spans``, ordered by start, then kind.  Null and
@@ -214,7 +214,7 @@ def find_personal_data(docs: DataFrame, sample: int = 20_000, precision: float =
         docs.select(_row_key().alias("row"), "doc_id", F.array_sort(_all(text, RULES)).alias("base"), _all(text, CANDIDATES).alias("candidates")),
         "span-candidates",
     )
-    extra = _chosen(found.select("row", "base", F.explode("candidates").alias("c")), sample, precision)
+    extra = _chosen(found.select("row", "base", F.explode("candidates").alias("c")), precision)
     if extra is None:
         return found.select("row", "doc_id", "base", F.col("base").alias("spans"))
     extra = extra.groupBy("row").agg(F.collect_set("c").alias("extra"))

@@ -308,3 +308,18 @@ def test_shards_that_travel_together_find_the_same_repeats(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 256)
     monkeypatch.setattr(suffix_dedup, "SHARDS_SENT", 50)
     assert {r.doc_id: bytes(r.kept) for r in suffix_dedup.remove_repeats(_frame(spark, texts)).collect()} == whole
+
+
+def test_personal_data_is_learned_from_every_known_candidate(spark, monkeypatch):
+    # Addresses made up for the test.
+    texts = [" ".join(f"user{i}x{j}@mail.example" for j in range(300)) for i in range(70)]
+    counts, keep = [], personal_data._stored
+
+    def stored(df, name):
+        table = keep(df, name)
+        counts.append(table.count())
+        return table
+
+    monkeypatch.setattr(personal_data, "_stored", stored)
+    personal_data.find_personal_data(_frame(spark, texts))
+    assert counts[1] == 70 * 300
