@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewise.jobs.inputs import PARTLY_CLEANED_CTE, QUARTILES_CTE, STAGING_CTE, staging_table
 from pricewise.operators import cleaning, quality, ranking, staging
+from pricewise.operators.dealing import dealt_by_key
 from pricewise.plans import script_path
 from pricewise.session import run_folder
 from pricewise.sources import tables
@@ -223,7 +224,7 @@ WHERE CAST(p.price_gbp AS DOUBLE) >= b.lower_bound AND CAST(p.price_gbp AS DOUBL
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows with exact repeats (all five observation columns) kept once."""
-    return cleaning.dedup_rows(tables.price_obs(spark, data_dir).select(*OBS_COLUMNS).repartition(*OBS_COLUMNS))
+    return cleaning.dedup_rows(dealt_by_key(tables.price_obs(spark, data_dir).select(*OBS_COLUMNS), *OBS_COLUMNS))
 
 
 DEDUP_ROWS_SQL = "SELECT DISTINCT fact_id, raw_date, supermarket, product_name, price_gbp FROM price_obs"

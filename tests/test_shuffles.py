@@ -40,3 +40,10 @@ def test_unknown_stores_are_found_with_the_stored_list(spark, tmp_path, monkeypa
     stores = spark.createDataFrame([("S1", "Shop", "Town", "Discount")], SUPERMARKET_SCHEMA)
     build_sql_path(spark, rows, stores, str(tmp_path / "warehouse"))
     assert stored and all("/dim_supermarket/" in path for path in stored)
+
+
+def test_tasks_stay_small_in_a_session_with_few_shuffle_partitions(spark, capsys):
+    rows = spark.createDataFrame([ROW], "ingest_seq long, " + OBS_SCHEMA.toDDL())
+    for df in (staging.latest_per_key(rows), staging.repeated_keys(rows)):
+        df.explain()
+        assert "hashpartitioning(fact_id#" in (plan := capsys.readouterr().out) and ", 200)" in plan
