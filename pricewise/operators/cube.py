@@ -15,16 +15,18 @@ def price_cube(facts: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A column that a level leaves out is NULL and its ``all_...`` flag true; a
     NULL category without the flag stands for products outside the catalogue.
-    Facts are first counted per product and price, so the eight levels
-    multiply that small table and not the facts, and exact medians need only
-    the distinct prices.
+    Within month, store and category, facts are counted per product and per
+    price, each on its own: together these are far fewer rows than facts, and
+    the eight levels multiply only them.  Exact medians need only the prices.
     """
-    keys = [*LEVELS, "product_name", "price_gbp"]
+    listed = facts.join(catalog.select("product_name", "category"), "product_name", "left").select(
+        F.trunc("date_id", "month").alias("month"), "supermarket_name", "category", "product_name", "price_gbp"
+    )
     counted = (
-        facts.groupBy(F.trunc("date_id", "month").alias("month"), "supermarket_name", "product_name", "price_gbp")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(catalog.select("product_name", "category"), "product_name", "left")
-        .select(*keys, "n", (F.col("price_gbp") * 100).cast("long").alias("pence"))
+        listed.groupingSets([[*LEVELS, "product_name"], [*LEVELS, "price_gbp"]], *LEVELS, "product_name", "price_gbp")
+        .agg(F.count(F.lit(1)).alias("rows"), F.grouping("price_gbp").alias("per_product"))
+        .withColumn("n", F.when(F.col("per_product") == 0, F.col("rows")))
+        .withColumn("pence", (F.col("price_gbp") * 100).cast("long"))
     )
     levels = counted.cube(*LEVELS).agg(
         *(F.grouping(c).cast("boolean").alias(flag) for c, flag in LEVELS.items()),

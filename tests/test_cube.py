@@ -29,3 +29,10 @@ def test_levels_add_up_and_products_without_a_category_stay_apart(spark):
         totals[key[:3]] = totals.get(key[:3], 0) + values[0]
     assert len(totals) == 8 and set(totals.values()) == {4}
     assert price_cube(facts.limit(0), catalog).count() == 0
+
+
+def test_facts_are_not_first_grouped_by_product_and_price_together(spark, capsys):
+    facts = spark.createDataFrame([], "date_id date, supermarket_name string, product_name string, price_gbp decimal(10,2)")
+    price_cube(facts, spark.createDataFrame([], "product_name string, category string")).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("Expand") > plan.rindex("HashAggregate")
