@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pricewise.jobs import quality
-from pricewise.operators import facts, staging
+from pyspark.sql import functions as F
+
+from pricewise.jobs import deliveries, quality
+from pricewise.operators import cleaning, demand, facts, pack_sizes, staging
+from pricewise.plans.sales_star import checked_sales
 from pricewise.plans.sql_path import build_sql_path
 from pricewise.sources.tables import OBS_SCHEMA, SUPERMARKET_SCHEMA
 
@@ -47,3 +50,25 @@ def test_tasks_stay_small_in_a_session_with_few_shuffle_partitions(spark, capsys
     for df in (staging.latest_per_key(rows), staging.repeated_keys(rows)):
         df.explain()
         assert "hashpartitioning(fact_id#" in (plan := capsys.readouterr().out) and ", 200)" in plan
+
+
+def test_small_deliveries_take_one_file_each(spark, tmp_path):
+    rows = spark.range(0, 12800, numPartitions=4).select(
+        F.col("id").alias("ingest_seq"),
+        (F.col("id") % 64).alias("batch_id"),
+        F.lit("2026-01-01").cast("timestamp_ntz").alias("loaded_at"),
+        F.format_string("F%d", "id").alias("fact_id"),
+        F.lit("2026-01-01").cast("date").alias("raw_date"),
+        F.lit("Shop").alias("supermarket"),
+        F.sha2(F.col("id").cast("string"), 256).alias("product_name"),
+        F.lit(1).cast("decimal(10,2)").alias("price_gbp"),
+    )
+    rows.write.parquet(f"{tmp_path}/price_obs.parquet")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        deliveries.write_landing(spark, str(tmp_path), f"{tmp_path}/landing")
+    finally:
+        spark.conf.unset(size)
+    assert len(list(tmp_path.glob("landing/batch_id=*/*.parquet"))) == 64
+    assert spark.read.parquet(f"{tmp_path}/landing").count() == 12800
