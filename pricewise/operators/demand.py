@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.operators.dealing import dealt_by_key
+
 
 def bought_together(baskets: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with their lift.
@@ -15,16 +17,17 @@ def bought_together(baskets: DataFrame, min_orders: int = 2) -> DataFrame:
 
     A product in fewer orders than ``min_orders`` has no such pair and leaves
     before pairs are formed.  Work grows with the square of the products in
-    one order, not with how many orders hold a product.
+    one order, not with how many orders hold a product.  Orders and pairs are
+    dealt out in small parts; most pairs occur once, so they meet before they
+    are counted.
     """
     all_orders = baskets.agg(F.count_distinct("order_id").cast("double")).scalar()
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
-    frequent = baskets.join(sold, "product_id")
+    frequent = dealt_by_key(baskets.join(sold, "product_id"), "order_id")
     side = lambda x: frequent.select("order_id", F.col("product_id").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}"))
+    together = side("a").join(side("b"), "order_id").where("product_a < product_b").drop("order_id")
     pairs = (
-        side("a")
-        .join(side("b"), "order_id")
-        .where("product_a < product_b")
+        dealt_by_key(together, "product_a", "product_b")
         .groupBy("product_a", "product_b", "orders_a", "orders_b")
         .agg(F.count(F.lit(1)).alias("orders_together"))
         .where(F.col("orders_together") >= min_orders)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewise.operators.dealing import dealt_by_key
 from pricewise.operators.dimensions import dim_date
 from pricewise.sources.store import TableStore
 
@@ -24,7 +25,8 @@ def checked_sales(lines: DataFrame, orders: DataFrame, parts: DataFrame) -> Data
     """
     o = orders.select(F.col("o_orderkey").alias("l_orderkey"), F.to_date("o_orderdate").alias("date_id"), F.lit(True).alias("has_order"))
     p = parts.select(F.col("p_partkey").alias("l_partkey"), F.lit(True).alias("has_part"))
-    joined = lines.distinct().join(o, "l_orderkey", "left").join(p, "l_partkey", "left")
+    # Lines meet by order before repeats are dropped: few repeat, so each task would first hold its whole input file.
+    joined = dealt_by_key(lines, "l_orderkey").distinct().join(o, "l_orderkey", "left").join(p, "l_partkey", "left")
     amounts = ["l_quantity", "l_extendedprice", "l_discount"]
     missing = F.lit(False)
     for c in amounts:

@@ -82,3 +82,13 @@ def test_only_rows_of_repeated_keys_are_compared(spark, capsys):
     capsys.readouterr()
     cleaning.dedup_by_key(single, staging.repeated_keys(single)).explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_order_lines_and_pairs_are_dealt_before_they_are_counted(spark, small_dir, capsys):
+    lines, orders, parts = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("lineitem", "orders", "part"))
+    capsys.readouterr()
+    checked_sales(lines, orders, parts).explain()
+    assert "hashpartitioning(l_orderkey#" in (plan := capsys.readouterr().out) and ", 200)" in plan
+    demand.bought_together(spark.createDataFrame([(1, 2), (1, 3)], "order_id long, product_id long")).explain()
+    pairs = [x for x in capsys.readouterr().out.splitlines() if "hashpartitioning(product_a#" in x]
+    assert pairs and all(", 200)" in x for x in pairs)
