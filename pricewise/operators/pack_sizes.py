@@ -45,7 +45,8 @@ def unit_price_ranking(facts: DataFrame, sized: DataFrame) -> DataFrame:
     left out; those without a category form one.
     """
     products = sized.where("content IS NOT NULL").select("product_name", "category", "measure", "content")
-    medians = grouped_exact_quantiles(facts, "product_name", "price_gbp", [0.5], ["median"])
+    listed = facts.join(products.select("product_name"), "product_name", "left_semi")
+    medians = grouped_exact_quantiles(listed, "product_name", "price_gbp", [0.5], ["median"])
     # A median of whole pence is a whole number of half pence, so rounding starts from exact values.
     half_pence = F.round(F.col("median") * 200).cast("decimal(14,0)")
     priced = products.join(medians.select("product_name", half_pence.alias("half_pence")), "product_name")

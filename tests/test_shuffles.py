@@ -84,6 +84,14 @@ def test_only_rows_of_repeated_keys_are_compared(spark, capsys):
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_only_listed_products_are_counted_by_price(spark, capsys):
+    prices = spark.createDataFrame([("Tea 80g", 1.0), ("Jam", 2.0)], "product_name string, price_gbp double")
+    catalog = spark.createDataFrame([("Tea 80g", None, "80g")], "product_name string, category string, pack_size string")
+    capsys.readouterr()
+    pack_sizes.unit_price_ranking(prices, pack_sizes.with_pack_content(catalog)).explain()
+    assert "LeftSemi" in capsys.readouterr().out
+
+
 def test_order_lines_and_pairs_are_dealt_before_they_are_counted(spark, small_dir, capsys):
     lines, orders, parts = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("lineitem", "orders", "part"))
     capsys.readouterr()
