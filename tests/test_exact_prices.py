@@ -11,8 +11,9 @@ from pricewise import session
 from pricewise.operators import analytics, cleaning
 from pricewise.plans import script_path
 from pricewise.session import run_folder
-from pricewise.sources import feed
+from pricewise.sources import csv_io, feed
 from pricewise.sources.store import TableStore
+from pricewise.sources.tables import OBS_SCHEMA
 
 OBS = "fact_id string, raw_date date, supermarket string, product_name string, price_gbp decimal(10,2)"
 FACTS = "supermarket_name string, store_type string, product_name string, date_id date, price_gbp decimal(10,2)"
@@ -56,6 +57,15 @@ def test_clean_rows_keep_odd_names(spark):
     assert sorted(r.product_name for r in clean.collect()) == sorted(names)
 
 
+def test_clean_export_is_gzipped_and_whole(spark, tmp_path):
+    store = script_path.script_warehouse(TableStore(spark, f"{tmp_path}/tables"))
+    rows = _observations(spark, ["1.00"] * 3, [" padded ", 'a "b", c', "plain"])
+    clean = script_path.clean_and_export(store, rows, f"{tmp_path}/csv")
+    files = [p.name for p in tmp_path.glob("csv/part-*")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert sorted(csv_io.read_csv(spark, f"{tmp_path}/csv", OBS_SCHEMA).collect()) == sorted(clean.collect())
+
+
 def test_long_and_quoted_csv_lines(spark):
     # A made-up delivery: 40 columns, a very long quoted name, a quote inside an unquoted field.
     extra = ",".join(f"x{i}" for i in range(36))
